@@ -21,6 +21,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 DIM = 384
@@ -54,7 +55,7 @@ def encode_text(text: str | None, dim: int = DIM, cache: dict | None = None) ->
     return vec.astype(np.float32)
 
 
-@pandas_udf("array<float>")
+@pandas_udf(T.ArrayType(T.FloatType()))
 def _hash_embed_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     cache: dict = {}
     for texts in batches:

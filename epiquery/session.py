@@ -33,6 +33,7 @@ def build_session(app: str = "epiquery", master: str | None = None, cores: int =
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.optimizer.windowGroupLimitThreshold", str(TOPK_WINDOW_LIMIT))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
     )
     spark = builder.getOrCreate()
