@@ -68,11 +68,12 @@ def _with_deltas(df: DataFrame, counters: Sequence[tuple[str, str, str]], index:
     return out.withColumns({d: F.col(c) - F.col(p) for c, p, d in counters})
 
 
-def daily_deltas(current: DataFrame) -> DataFrame:
+def daily_deltas(current: DataFrame, keep_key: bool = False) -> DataFrame:
     """Row-to-row changes of four counters for every country over the whole span."""
     cols = [c for c, _, _ in DELTA_COUNTERS]
     out = _with_deltas(current.select(KEY, F.col(COUNTRY).alias("country"), "date", *cols), DELTA_COUNTERS)
     return out.select(
+        *([KEY] if keep_key else []),
         "country",
         "date",
         "ID",
@@ -159,12 +160,18 @@ def map_metric(current: DataFrame, metric: str) -> DataFrame:
     )
 
 
-def map_frames(current: DataFrame) -> DataFrame:
+def map_frames(current: DataFrame, keep_key: bool = False) -> DataFrame:
     """All four map metrics filled in one pass, unpivoted to (date, country, metric, value)."""
     df = current.select(KEY, F.col(COUNTRY).alias("country"), "date", *MAP_METRICS)
     filled = forward_fill(df, [KEY], "date", MAP_METRICS)
-    long = filled.unpivot(["country", "date"], MAP_METRICS, "metric", "value")
-    return long.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "country", "metric", "value")
+    long = filled.unpivot([KEY, "country", "date"], MAP_METRICS, "metric", "value")
+    return long.select(
+        *([KEY] if keep_key else []),
+        F.date_format("date", "yyyy-MM-dd").alias("date"),
+        "country",
+        "metric",
+        "value",
+    )
 
 
 # --- policy extremes -------------------------------------------------------
