@@ -20,7 +20,7 @@ from epiquery.functions.hashing import hash_embed
 from epiquery.functions.text import display_fields
 from epiquery.operators.topk import topk_inner_product
 from epiquery.plans.articles import with_article_ids
-from epiquery.session import prepare
+from epiquery.session import prepare, spread
 from epiquery.sources.tables import read_table
 
 INDEX_MODEL = "qa-mini-384"
@@ -54,46 +54,56 @@ def valid_requests(search_requests: DataFrame, index_model: str = INDEX_MODEL) -
 def hash_embed_documents(papers: DataFrame) -> DataFrame:
     from epiquery.plans.articles import clean_articles
 
-    clean = clean_articles(papers)
+    clean = spread(clean_articles(papers))
     return clean.select("paper_uid", "title_and_abstract", hash_embed("title_and_abstract").alias("embedding"))
 
 
 def hash_embed_queries(search_requests: DataFrame) -> DataFrame:
     req = search_requests.dropDuplicates(["request_id"]).where(F.col("query").isNotNull())
-    return req.select("request_id", hash_embed("query").alias("embedding"))
+    return spread(req).select("request_id", hash_embed("query").alias("embedding"))
 
 
 def embedded_articles(papers: DataFrame) -> DataFrame:
     """Clean articles with ids and hashed vectors, materialised once in the shared folder."""
-    arts = with_article_ids(papers)
+    arts = spread(with_article_ids(papers))
     return arts.withColumn("embedding", hash_embed("title_and_abstract")).checkpoint(eager=True)
 
 
+def embedded_texts(texts: DataFrame) -> DataFrame:
+    """Distinct query texts with a compact id and their vectors, materialised once.
+
+    The id is assigned before the checkpoint, so it is fixed in the stored
+    copy and every later read sees the same id for the same text; the long id
+    then stands in for the (possibly very long) text in shuffles.
+    """
+    return (
+        spread(texts)
+        .withColumn("tid", F.monotonically_increasing_id())
+        .withColumn("embedding", hash_embed("query"))
+        .checkpoint(eager=True)
+    )
+
+
 def search_texts(texts: DataFrame, articles: DataFrame) -> DataFrame:
-    """Exact top-k per distinct query text: (query, rank, score, id)."""
-    q = texts.withColumn("embedding", hash_embed("query")).checkpoint(eager=True)
-    return topk_inner_product(q, articles, "k", "query", "id", item_name="id")
+    """Exact top-k per embedded text: (tid, rank, score, id)."""
+    return topk_inner_product(texts, articles, "k", "tid", "id", item_name="id")
 
 
-def answer_requests(requests: DataFrame, hits: DataFrame, articles: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, texts: DataFrame, hits: DataFrame, articles: DataFrame) -> DataFrame:
     """Join per-text hits to article fields, then fan out to each request (rank <= its k)."""
     meta = articles.select("id", "paper_uid", "title", "abstract", "authors", "url")
     per_text = hits.join(meta, "id")
-    return (
-        requests.select("request_id", "query", "k")
-        .join(per_text, "query")
-        .where(F.col("rank") <= F.col("k"))
-        .select(*RESULT_COLUMNS)
-    )
+    keyed = requests.select("request_id", "query", "k").join(texts.select("query", "tid"), "query")
+    return keyed.join(per_text, "tid").where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
 
 
 def lexical_search(search_requests: DataFrame, papers: DataFrame, index_model: str = INDEX_MODEL) -> DataFrame:
     """Every valid request answered with its top-k clean articles by exact inner product."""
     prepare(search_requests.sparkSession)
     requests = valid_requests(search_requests, index_model)
-    texts = requests.groupBy("query").agg(F.max("k").alias("k"))
+    texts = embedded_texts(requests.groupBy("query").agg(F.max("k").alias("k")))
     articles = embedded_articles(papers)
-    return answer_requests(requests, search_texts(texts, articles), articles)
+    return answer_requests(requests, texts, search_texts(texts, articles), articles)
 
 
 def search_result_display(search_requests: DataFrame, papers: DataFrame) -> DataFrame:
@@ -109,7 +119,7 @@ def search_one_query(papers: DataFrame, q: str, k: int = DEFAULT_K) -> DataFrame
         raise ValueError(f"k must be 1 to {MAX_K}, got {k}")
     spark = papers.sparkSession
     prepare(spark)
-    texts = spark.createDataFrame([(q, int(k))], "query string, k int")
+    texts = embedded_texts(spark.createDataFrame([(q, int(k))], "query string, k int"))
     articles = embedded_articles(papers)
     hits = search_texts(texts, articles)
     meta = articles.select("id", "paper_uid", "title", "abstract", "authors", "url")

@@ -72,3 +72,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     base = shared_dir(spark)
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def spread(df):
+    """Repartition ``df`` when it has fewer partitions than the cluster has cores.
+
+    A single large file (or one Parquet row group) arrives as one partition;
+    before per-row Python work such as text encoding it is spread over all
+    cores.  Inputs that already come in many partitions are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
