@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the whole row with the greatest ``version``.
+def latest_versions(
+    df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: the row with the greatest ``version``.
 
     A later version replaces the earlier row whole, nulls included.  Rows equal
     in keys and version must be copies of each other, so the choice among them
-    does not matter.
+    does not matter.  ``columns`` limits the carried columns (keys and version
+    are always kept): the row is packed into a struct for ``max_by``, which
+    Spark cannot prune afterwards, so callers name what they need.  Keys come
+    from the grouping columns, so filters on them reach the scan.
     """
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    return (
-        df.groupBy(*keys)
-        .agg(F.max_by(row, F.col(version)).alias("_row"))
-        .select(*[F.col("_row")[c].alias(c) for c in cols])
-    )
+    wanted = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
+    carried = [c for c in wanted if c not in keys and c != version] + [version]
+    row = F.struct(*[F.col(c) for c in carried])
+    out = df.groupBy(*keys).agg(F.max_by(row, F.col(version)).alias("_row"))
+    order = [c for c in df.columns if c in set(keys) | set(carried)]
+    return out.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in order])
 
 
 def version_conflicts(df: DataFrame, keys: Sequence[str], version: str, carry: dict[str, str]) -> DataFrame:

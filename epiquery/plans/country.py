@@ -44,9 +44,13 @@ DELTA_COUNTERS = [
 MAP_METRICS = ["confirmed", "deaths", "recovered", "vaccines"]
 
 
-def current_rows(country_days: DataFrame) -> DataFrame:
-    """Per (area_id, date) the row with the greatest ingested_at, all columns unchanged."""
-    return latest_versions(country_days, [KEY, "date"], "ingested_at")
+def current_rows(country_days: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per (area_id, date) the row with the greatest ingested_at, columns unchanged.
+
+    ``columns`` names the columns the caller needs (all when omitted), so the
+    scan reads only those.
+    """
+    return latest_versions(country_days, [KEY, "date"], "ingested_at", columns)
 
 
 def country_day_conflicts(country_days: DataFrame) -> DataFrame:
@@ -283,8 +287,12 @@ def describe_extreme_policies(
 
 # --- jobs over a folder of tables -----------------------------------------
 
-def _current(spark: SparkSession, tables: str) -> DataFrame:
-    return current_rows(read_table(spark, tables, "country_days"))
+def _current(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows(read_table(spark, tables, "country_days"), columns)
+
+
+_DELTA_COLS = [COUNTRY] + [c for c, _, _ in DELTA_COUNTERS]
+_POLICY_COLS = [COUNTRY, "confirmed", *POLICIES]
 
 
 def current_rows_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -300,60 +308,60 @@ def list_countries_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_deltas_job(spark: SparkSession, tables: str) -> DataFrame:
-    return daily_deltas(_current(spark, tables))
+    return daily_deltas(_current(spark, tables, _DELTA_COLS))
 
 
 def forward_fill_counters_job(spark: SparkSession, tables: str) -> DataFrame:
-    return forward_fill_counters(_current(spark, tables))
+    return forward_fill_counters(_current(spark, tables, [COUNTRY, *COUNTERS]))
 
 
 def country_stats_job(spark: SparkSession, tables: str) -> DataFrame:
-    return country_stats(_current(spark, tables))
+    return country_stats(_current(spark, tables, _DELTA_COLS))
 
 
 def deaths_at_period_end_job(spark: SparkSession, tables: str) -> DataFrame:
-    return deaths_at_period_end(_current(spark, tables))
+    return deaths_at_period_end(_current(spark, tables, [COUNTRY, "deaths"]))
 
 
 def rate_series_job(spark: SparkSession, tables: str) -> DataFrame:
-    return rate_series(country_stats(_current(spark, tables)))
+    return rate_series(country_stats(_current(spark, tables, _DELTA_COLS)))
 
 
 def map_confirmed_job(spark: SparkSession, tables: str) -> DataFrame:
-    return map_metric(_current(spark, tables), "confirmed")
+    return map_metric(_current(spark, tables, [COUNTRY, "confirmed"]), "confirmed")
 
 
 def map_deaths_job(spark: SparkSession, tables: str) -> DataFrame:
-    return map_metric(_current(spark, tables), "deaths")
+    return map_metric(_current(spark, tables, [COUNTRY, "deaths"]), "deaths")
 
 
 def map_recovered_job(spark: SparkSession, tables: str) -> DataFrame:
-    return map_metric(_current(spark, tables), "recovered")
+    return map_metric(_current(spark, tables, [COUNTRY, "recovered"]), "recovered")
 
 
 def map_vaccines_job(spark: SparkSession, tables: str) -> DataFrame:
-    return map_metric(_current(spark, tables), "vaccines")
+    return map_metric(_current(spark, tables, [COUNTRY, "vaccines"]), "vaccines")
 
 
 def map_frames_job(spark: SparkSession, tables: str) -> DataFrame:
-    return map_frames(_current(spark, tables))
+    return map_frames(_current(spark, tables, [COUNTRY, *MAP_METRICS]))
 
 
 def min_policy_days_job(spark: SparkSession, tables: str) -> DataFrame:
-    return min_policy_days(_current(spark, tables))
+    return min_policy_days(_current(spark, tables, _POLICY_COLS))
 
 
 def max_policy_days_job(spark: SparkSession, tables: str) -> DataFrame:
-    return max_policy_days(_current(spark, tables))
+    return max_policy_days(_current(spark, tables, _POLICY_COLS))
 
 
 def monthly_policy_extremes_job(spark: SparkSession, tables: str) -> DataFrame:
-    return monthly_policy_extremes(_current(spark, tables))
+    return monthly_policy_extremes(_current(spark, tables, _POLICY_COLS))
 
 
 def describe_policies_job(spark: SparkSession, tables: str) -> DataFrame:
-    return describe_policies(_current(spark, tables), read_table(spark, tables, "policy_levels"))
+    return describe_policies(_current(spark, tables, [COUNTRY, *POLICIES]), read_table(spark, tables, "policy_levels"))
 
 
 def describe_extreme_policies_job(spark: SparkSession, tables: str) -> DataFrame:
-    return describe_extreme_policies(_current(spark, tables), read_table(spark, tables, "policy_levels"))
+    return describe_extreme_policies(_current(spark, tables, _POLICY_COLS), read_table(spark, tables, "policy_levels"))
