@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiquery.functions.encoders import HASHING, TextEncoder
 from epiquery.functions.hashing import hash_embed
 from epiquery.functions.text import display_fields
 from epiquery.operators.topk import topk_inner_product
@@ -63,13 +64,32 @@ def hash_embed_queries(search_requests: DataFrame) -> DataFrame:
     return spread(req).select("request_id", hash_embed("query").alias("embedding"))
 
 
-def embedded_articles(papers: DataFrame) -> DataFrame:
-    """Clean articles with ids and hashed vectors, materialised once in the shared folder."""
+def embed_documents(papers: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Each clean article's title_and_abstract embedded with ``encoder`` (for example a sentence model)."""
+    from epiquery.plans.articles import clean_articles
+
+    clean = spread(clean_articles(papers))
+    return clean.select("paper_uid", "title_and_abstract", encoder.column("title_and_abstract").alias("embedding"))
+
+
+def embed_queries(search_requests: DataFrame, encoder: TextEncoder, index_model: str = INDEX_MODEL) -> DataFrame:
+    """Each distinct request's query embedded with the index's encoder.
+
+    Requests that name another model (model_name non-null and not
+    ``index_model``) are rejected rather than encoded with the wrong model.
+    """
+    req = search_requests.dropDuplicates(["request_id"]).where(F.col("query").isNotNull())
+    req = req.where(F.col("model_name").isNull() | (F.col("model_name") == F.lit(index_model)))
+    return spread(req).select("request_id", encoder.column("query").alias("embedding"))
+
+
+def embedded_articles(papers: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
+    """Clean articles with ids and vectors, materialised once in the shared folder."""
     arts = spread(with_article_ids(papers))
-    return arts.withColumn("embedding", hash_embed("title_and_abstract")).checkpoint(eager=True)
+    return arts.withColumn("embedding", encoder.column("title_and_abstract")).checkpoint(eager=True)
 
 
-def embedded_texts(texts: DataFrame) -> DataFrame:
+def embedded_texts(texts: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
     """Distinct query texts with a compact id and their vectors, materialised once.
 
     The id is assigned before the checkpoint, so it is fixed in the stored
@@ -79,7 +99,7 @@ def embedded_texts(texts: DataFrame) -> DataFrame:
     return (
         spread(texts)
         .withColumn("tid", F.monotonically_increasing_id())
-        .withColumn("embedding", hash_embed("query"))
+        .withColumn("embedding", encoder.column("query"))
         .checkpoint(eager=True)
     )
 
@@ -97,15 +117,29 @@ def answer_requests(requests: DataFrame, texts: DataFrame, hits: DataFrame, arti
     return keyed.join(per_text, "tid").where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
 
 
-def lexical_search(search_requests: DataFrame, papers: DataFrame, index_model: str = INDEX_MODEL) -> DataFrame:
-    """Every valid request answered with its top-k clean articles by exact inner product."""
+def lexical_search(
+    search_requests: DataFrame,
+    papers: DataFrame,
+    index_model: str = INDEX_MODEL,
+    encoder: TextEncoder = HASHING,
+) -> DataFrame:
+    """Every valid request answered with its top-k clean articles by exact inner product.
+
+    With the default hashing encoder this is lexical search; with a sentence
+    model it is exact semantic search, the ground truth for the index.
+    """
     prepare(search_requests.sparkSession)
     requests = valid_requests(search_requests, index_model)
-    texts = embedded_texts(requests.groupBy("query").agg(F.max("k").alias("k")))
-    articles = embedded_articles(papers)
+    texts = embedded_texts(requests.groupBy("query").agg(F.max("k").alias("k")), encoder)
+    articles = embedded_articles(papers, encoder)
     return answer_requests(requests, texts, search_texts(texts, articles), articles)
 
 
+def semantic_search_exact(search_requests: DataFrame, papers: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Exact top-k by a sentence model's vectors over all clean articles."""
+    return lexical_search(search_requests, papers, INDEX_MODEL, encoder)
+
+
 def search_result_display(search_requests: DataFrame, papers: DataFrame) -> DataFrame:
     found = lexical_search(search_requests, papers)
     return found.select("request_id", "rank", "score", *display_fields())
