@@ -14,6 +14,7 @@ per Python worker, NumPy accumulation per row.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,18 +38,29 @@ def token_slot(token: str, dim: int = DIM) -> tuple[int, float]:
 
 
 def encode_text(text: str | None, dim: int = DIM, cache: dict | None = None) -> np.ndarray | None:
-    """The unit-length signed hashed bag of words of one text (float32)."""
+    """The unit-length signed hashed bag of words of one text (float32).
+
+    Token occurrences are counted first, so each distinct token is hashed and
+    placed once per text; the sums are whole numbers, so the order of adding
+    does not change the result.
+    """
     if text is None:
         return None
     cache = {} if cache is None else cache
+    counts = Counter(_TOKEN.findall(text.lower()))
     vec = np.zeros(dim, dtype=np.float64)
-    for tok in _TOKEN.findall(text.lower()):
-        slot = cache.get(tok)
-        if slot is None:
-            slot = token_slot(tok, dim)
-            if len(cache) < 500_000:
-                cache[tok] = slot
-        vec[slot[0]] += slot[1]
+    if counts:
+        pos = np.empty(len(counts), dtype=np.int64)
+        weight = np.empty(len(counts), dtype=np.float64)
+        for j, (tok, n) in enumerate(counts.items()):
+            slot = cache.get(tok)
+            if slot is None:
+                slot = token_slot(tok, dim)
+                if len(cache) < 500_000:
+                    cache[tok] = slot
+            pos[j] = slot[0]
+            weight[j] = slot[1] * n
+        np.add.at(vec, pos, weight)
     norm = np.sqrt(np.dot(vec, vec))
     if norm > 0:
         vec /= norm
