@@ -21,7 +21,7 @@ from epiquery.functions.hashing import hash_embed
 from epiquery.functions.text import display_fields
 from epiquery.operators.topk import topk_inner_product
 from epiquery.plans.articles import with_article_ids
-from epiquery.session import prepare, spread
+from epiquery.session import materialize, prepare, spread
 from epiquery.sources.tables import read_table
 
 INDEX_MODEL = "qa-mini-384"
@@ -86,21 +86,19 @@ def embed_queries(search_requests: DataFrame, encoder: TextEncoder, index_model:
 def embedded_articles(papers: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
     """Clean articles with ids and vectors, materialised once in the shared folder."""
     arts = spread(with_article_ids(papers))
-    return arts.withColumn("embedding", encoder.column("title_and_abstract")).checkpoint(eager=True)
+    return materialize(arts.withColumn("embedding", encoder.column("title_and_abstract")), "articles")
 
 
 def embedded_texts(texts: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
     """Distinct query texts with a compact id and their vectors, materialised once.
 
-    The id is assigned before the checkpoint, so it is fixed in the stored
+    The id is assigned before the texts are written, so it is fixed in the stored
     copy and every later read sees the same id for the same text; the long id
     then stands in for the (possibly very long) text in shuffles.
     """
-    return (
-        spread(texts)
-        .withColumn("tid", F.monotonically_increasing_id())
-        .withColumn("embedding", encoder.column("query"))
-        .checkpoint(eager=True)
+    return materialize(
+        spread(texts).withColumn("tid", F.monotonically_increasing_id()).withColumn("embedding", encoder.column("query")),
+        "query-texts",
     )
 
 

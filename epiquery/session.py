@@ -85,3 +85,16 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, so expensive inputs (Python
+    encoders, k-means training data) are computed once and survive lost
+    executors, but unlike a checkpoint later reads prune columns and push
+    filters into the scan.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

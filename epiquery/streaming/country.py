@@ -11,8 +11,8 @@ filled values after it.
 
 Merging is idempotent (the latest version wins and copies collapse), and the
 stream's checkpoint records which input files were merged, so a stopped run
-resumes without losing or doubling rows.  Merged rows are checkpointed before
-being written, so a partition is never overwritten while it is being read.
+resumes without losing or doubling rows.  Merged rows are written to a staging
+table first, so a partition is never overwritten while it is being read.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from epiquery.plans.country import KEY, current_rows, daily_deltas, map_frames
+from epiquery.session import materialize
 from epiquery.streaming.files import path_exists
 
 
@@ -42,7 +43,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     if path_exists(spark, p["current"]):
         existing = spark.read.parquet(p["current"]).join(areas, KEY, "left_semi")
         merged = existing.unionByName(batch)
-    merged = current_rows(merged).checkpoint(eager=True)
+    merged = materialize(current_rows(merged), "merged-days")
     _replace_partitions(merged, p["current"])
     cur = spark.read.parquet(p["current"]).join(areas, KEY, "left_semi")
     _replace_partitions(daily_deltas(cur, keep_key=True), p["deltas"])
