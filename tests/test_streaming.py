@@ -71,3 +71,21 @@ def test_search_stream_answers_each_request_once(spark, sf0001, tmp_path):
     want = Q.lexical_search(spark.read.parquet(path), papers).select("request_id", "rank", "score")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, odd, tmp_path):
+    from epiquery.streaming.country import merge_batch
+
+    days = spark.read.parquet(f"{odd}/country_days.parquet")
+    first = days.where("ingested_at < timestamp_ntz'2021-01-01 00:00:00'")
+    rest = days.where("ingested_at >= timestamp_ntz'2021-01-01 00:00:00'")
+    root = str(tmp_path / "out")
+    merge_batch(spark, first, root)
+    merge_batch(spark, rest, root)
+    once = streamed_current_rows(spark, root, days.columns).collect()
+    merge_batch(spark, rest, root)
+    merge_batch(spark, first, root)
+    twice = streamed_current_rows(spark, root, days.columns)
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, once))
+    want = C.current_rows_job(spark, odd)
+    assert twice.exceptAll(want).count() == 0 and want.exceptAll(twice).count() == 0
