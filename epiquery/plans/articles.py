@@ -38,8 +38,9 @@ def dropped_articles(papers: DataFrame) -> DataFrame:
 def with_article_ids(papers: DataFrame) -> DataFrame:
     """Clean rows with a stable unique id and the text to embed.
 
-    The id hashes the whole raw row and its occurrence number, so repeats get
-    their own ids and reruns reproduce them.
+    The id is the row's rank in an order by content (see
+    :func:`epiquery.operators.ids.with_row_ids`): repeats get their own ids,
+    ids are unique and dense, and reruns reproduce them.
     """
     clean = papers.where(has_text())
     return with_row_ids(clean, [c for c in ARTICLE_COLUMNS if c in clean.columns]).select(
