@@ -61,7 +61,7 @@ def hash_embed_documents(papers: DataFrame) -> DataFrame:
 
 def hash_embed_queries(search_requests: DataFrame) -> DataFrame:
     req = search_requests.dropDuplicates(["request_id"]).where(F.col("query").isNotNull())
-    return spread(req).select("request_id", hash_embed("query").alias("embedding"))
+    return spread(req, after_shuffle=True).select("request_id", hash_embed("query").alias("embedding"))
 
 
 def embed_documents(papers: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -80,7 +80,7 @@ def embed_queries(search_requests: DataFrame, encoder: TextEncoder, index_model:
     """
     req = search_requests.dropDuplicates(["request_id"]).where(F.col("query").isNotNull())
     req = req.where(F.col("model_name").isNull() | (F.col("model_name") == F.lit(index_model)))
-    return spread(req).select("request_id", encoder.column("query").alias("embedding"))
+    return spread(req, after_shuffle=True).select("request_id", encoder.column("query").alias("embedding"))
 
 
 def embedded_articles(papers: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
@@ -97,7 +97,9 @@ def embedded_texts(texts: DataFrame, encoder: TextEncoder = HASHING) -> DataFram
     then stands in for the (possibly very long) text in shuffles.
     """
     return materialize(
-        spread(texts).withColumn("tid", F.monotonically_increasing_id()).withColumn("embedding", encoder.column("query")),
+        spread(texts, after_shuffle=True)
+        .withColumn("tid", F.monotonically_increasing_id())
+        .withColumn("embedding", encoder.column("query")),
         "query-texts",
     )
 

@@ -74,14 +74,20 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def spread(df):
-    """Repartition ``df`` when it has fewer partitions than the cluster has cores.
-
-    A single large file (or one Parquet row group) arrives as one partition;
-    before per-row Python work such as text encoding it is spread over all
-    cores.  Inputs that already come in many partitions are left alone.
+def spread(df, after_shuffle: bool = False):
+    """Spread ``df`` over all cores before per-row Python work such as text encoding.
+
+    A plain scan of a single large file (or one Parquet row group) arrives as
+    one partition; it is repartitioned only when it has fewer partitions than
+    the cluster has cores, which costs nothing to find out for a scan.  After a
+    shuffle (``after_shuffle=True``), adaptive execution sizes partitions by
+    bytes and may merge a small but Python-heavy input into one task, and
+    asking for the partition count would run the shuffle early; such inputs are
+    always spread round-robin over the cluster's cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if after_shuffle:
+        return df.repartition(cores)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
