@@ -90,3 +90,27 @@ def test_country_plans_have_no_single_partition_step(spark, sf0001, job):
 def test_search_uses_batched_python_only(spark, sf0001):
     plan = _plan(Q.hash_embed_documents_job(spark, sf0001))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_sq8_error_is_within_half_a_step(spark, sf001):
+    from epiquery.operators.vectors import decode_sq8, encode_sq8, learn_ranges
+    from epiquery.plans import vectors as V
+
+    valid = V._valid(spark, sf001)
+    ranges = learn_ranges(valid)
+    rows = valid.select("embedding", decode_sq8(encode_sq8("embedding", ranges), ranges).alias("d")).collect()
+    step = (np.asarray(ranges.hi) - np.asarray(ranges.lo)) / 510
+    for r in rows:
+        err = np.abs(np.asarray(r["d"]) - np.asarray(r["embedding"], dtype=np.float64))
+        assert np.all(err <= step + 1e-7)
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_deltas_without_nulls_telescope(spark, seed):
+    rng = np.random.default_rng(seed)
+    days = np.sort(rng.choice(1000, size=120, replace=False))
+    values = rng.integers(-100, 100000, size=len(days))
+    rows = [("x", dt.date(2020, 1, 1) + dt.timedelta(days=int(d)), int(v)) for d, v in zip(days, values)]
+    df = spark.createDataFrame(rows, "k string, date date, v long")
+    out = previous_values(df, ["k"], "date", ["v"], ["pv"]).selectExpr("sum(v - pv) AS s").first()["s"]
+    assert out == int(values[-1] - values[0])
