@@ -114,3 +114,24 @@ def test_deltas_without_nulls_telescope(spark, seed):
     df = spark.createDataFrame(rows, "k string, date date, v long")
     out = previous_values(df, ["k"], "date", ["v"], ["pv"]).selectExpr("sum(v - pv) AS s").first()["s"]
     assert out == int(values[-1] - values[0])
+
+
+def test_block_candidates_equal_brute_force():
+    from epiquery.operators.topk import block_candidates
+
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        nq, ni = int(rng.integers(1, 6)), int(rng.integers(1, 40))
+        # Small integer vectors make many exact ties, including all-zero rows.
+        q = rng.integers(-2, 3, size=(nq, 3)).astype(float)
+        it = rng.integers(-2, 3, size=(ni, 3)).astype(float)
+        ks = rng.integers(1, 12, size=nq)
+        qk, ik = rng.integers(0, 50, size=nq), rng.permutation(100)[:ni]
+        exclude = bool(rng.integers(0, 2))
+        r, c, s = block_candidates(q, it, ks, qk, ik, exclude)
+        scores = q @ it.T
+        for row in range(nq):
+            pool = [(-scores[row, j], ik[j]) for j in range(ni) if not (exclude and ik[j] == qk[row])]
+            want = sorted(pool)[: ks[row]]
+            got = sorted((-s[m], ik[c[m]]) for m in range(len(r)) if r[m] == row)
+            assert got == want
