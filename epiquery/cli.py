@@ -2,7 +2,8 @@
 
     python -m epiquery.cli build-index --tables DIR --out INDEX_DIR
     python -m epiquery.cli search --tables DIR --q "effect of face coverings for covid" --k 10
-    python -m epiquery.cli search-index --index INDEX_DIR --requests DIR
+    python -m epiquery.cli search-index --index INDEX_DIR --q "face masks" --k 10
+    python -m epiquery.cli search-index --index INDEX_DIR --requests DIR --out OUT_DIR
     python -m epiquery.cli run daily_deltas --tables DIR --out OUT_DIR
     python -m epiquery.cli list
 """
@@ -73,10 +74,12 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--q", required=True)
     s.add_argument("--k", type=int, default=search.DEFAULT_K)
 
-    si = sub.add_parser("search-index", help="answer logged requests from a stored index")
+    si = sub.add_parser("search-index", help="answer one query, or logged requests, from a stored index")
     si.add_argument("--index", required=True)
-    si.add_argument("--requests", required=True, help="folder holding search_requests.parquet")
-    si.add_argument("--out", required=True)
+    si.add_argument("--q", help="one query text")
+    si.add_argument("--k", type=int, default=search.DEFAULT_K)
+    si.add_argument("--requests", help="folder holding search_requests.parquet")
+    si.add_argument("--out", help="where to write the answers to --requests")
 
     r = sub.add_parser("run", help="run one job and write its result as Parquet")
     r.add_argument("job", choices=sorted(JOBS))
@@ -96,8 +99,13 @@ def main(argv: list[str] | None = None) -> int:
         found = search.search_one_query(read_table(spark, args.tables, "papers"), args.q, args.k)
         found.orderBy("rank").show(args.k, truncate=60)
     elif args.cmd == "search-index":
-        requests = read_table(spark, args.requests, "search_requests")
-        index.ivf_lexical_search(requests, args.index).write.mode("overwrite").parquet(args.out)
+        if args.q is not None:
+            index.search_index_one_query(spark, args.index, args.q, args.k).orderBy("rank").show(args.k, truncate=60)
+        elif args.requests and args.out:
+            requests = read_table(spark, args.requests, "search_requests")
+            index.ivf_lexical_search(requests, args.index).write.mode("overwrite").parquet(args.out)
+        else:
+            parser.error("search-index needs --q, or --requests with --out")
     elif args.cmd == "run":
         JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
     spark.stop()
