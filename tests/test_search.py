@@ -92,3 +92,35 @@ def test_one_query_rejects_bad_input(spark, sf0001):
         Q.search_one_query(papers, "masks", 0)
     rows = Q.search_one_query(papers, "masks", 5).collect()
     assert [r["rank"] for r in sorted(rows, key=lambda r: r["rank"])] == [1, 2, 3, 4, 5]
+
+
+def test_skewed_request_log_matches_brute_force(spark):
+    # Made-up articles and requests for the test; one query text holds a third
+    # of the requests, and some rows are repeats, blank, out of range or name
+    # another model.
+    papers = [
+        ("p1", "S", "Masks in schools", "Face masks reduce spread.", None, None, None, "u1"),
+        ("p2", "S", None, "Ventilation and masks", "A, B.", None, None, None),
+        ("p3", "S", "", "Hand washing", None, None, None, ""),
+        ("p4", "S", "Masks in schools", "Face masks reduce spread.", None, None, None, "u1"),
+        ("p5", "S", None, None, None, None, None, None),
+        ("p6", "S", "Vaccines", "Doses given per day", None, None, None, "u6"),
+    ]
+    cols = "paper_uid string, source_x string, title string, abstract string, authors string, journal string, publish_time string, url string"
+    pdf = spark.createDataFrame(papers, cols)
+    reqs = [(i, "face masks", 3, None) for i in range(100)]
+    reqs += [(100 + i, f"vaccines day {i % 7}", 2 + i % 4, None) for i in range(150)]
+    reqs += [(300, "   ", 5, None), (301, "masks", 0, None), (302, "masks", 5, "other-model"), (303, None, 5, None)]
+    reqs += [(5, "face masks", 3, None), (105, "vaccines day 5", 3, None)]
+    rdf = spark.createDataFrame(reqs, "request_id long, query string, no_of_results int, model_name string")
+    got = defaultdict(list)
+    for r in Q.lexical_search(rdf, pdf).collect():
+        got[r["request_id"]].append(r)
+    texts = [". ".join(x for x in (p[2], p[3]) if x is not None) for p in papers if p[2] is not None or p[3] is not None]
+    mat = np.stack([brute_vector(t) for t in texts])
+    valid = {rid: (q, k) for rid, q, k, m in reqs if q is not None and q.strip() and 1 <= k <= 16384 and m is None}
+    assert set(got) == set(valid)
+    for rid, (q, k) in valid.items():
+        want = np.sort(mat @ brute_vector(q))[::-1][: min(k, len(texts))]
+        rows = sorted(got[rid], key=lambda r: r["rank"])
+        assert np.allclose([r["score"] for r in rows], want, atol=1e-9)
