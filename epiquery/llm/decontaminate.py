@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.vocabulary import Known
+from epiquery.session import materialize
 from epiquery.sources.tables import read_table
 
 WINDOW = 5
@@ -77,7 +78,7 @@ def template_windows(texts: list[str | None], bitmap: np.ndarray | None = None)
     codes, owner, follows = codes[real], owner[real], follows[real]
     n = len(codes) - WINDOW + 1
     if n <= 0:
-        return pd.DataFrame({"row": [], "place": [], "hash": [], "values": []})
+        return pd.DataFrame({"row": [], "place": [], "hash": [], "values": []}, dtype=object)
     number = (codes & np.uint64(NUMBER)) != 0
     unit = (codes & np.uint64(UNIT)) != 0
     unit[1:] &= number[:-1]
@@ -105,7 +106,7 @@ def template_windows(texts: list[str | None], bitmap: np.ndarray | None = None)
             "row": owner[at],
             "place": at,
             "hash": hashes[at].view(np.int64),
-            "values": list(values[at[:, None] + np.arange(WINDOW)]),
+            "values": pd.Series(list(values[at[:, None] + np.arange(WINDOW)]), dtype=object),
         }
     )
 
@@ -144,7 +145,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     shared = spark.sparkContext.broadcast(np.packbits(bitmap, bitorder="little").tobytes())
 
     totals = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    found = _windows(documents, "doc_id", shared).join(
+    found = materialize(_windows(documents, "doc_id", shared), "benchmark-windows").join(
         items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("values").alias("item_values")), "hash"
     )
     alike = (

@@ -5,10 +5,11 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epiquery.llm import token_files
-from epiquery.llm.byte_bpe import SPLIT, TreeEncoder, digest_encodings, encode_documents
+from epiquery.llm.byte_bpe import SPLIT, TreeEncoder, decode_ids, digest_encodings, encode_checked, encode_text
 from epiquery.llm.token_count import TokenCounter, measure_documents
 from epiquery.llm.token_files import Codes, pack_codes, read_documents, read_token, write_token_files
 from epiquery.llm.vocabulary import tokenizer_file
@@ -51,7 +52,7 @@ def test_tree_encoding_equals_the_library(spark, texts, documents):
     library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=encoder.ranks, special_tokens={})
     expected = [library.encode_ordinary(t or "") for t in texts]
     assert [encoder.encode(t).tolist() for t in texts] == expected
-    rows = {r["doc_id"]: r for r in digest_encodings(encode_documents(documents, BYTE_BPE), BYTE_BPE).collect()}
+    rows = {r["doc_id"]: r for r in digest_encodings(documents, BYTE_BPE).collect()}
     for i, (text, ids) in enumerate(zip(texts, expected)):
         row = rows[i * 7 % len(texts)]
         assert row["n_tokens"] == len(ids)
@@ -59,6 +60,16 @@ def test_tree_encoding_equals_the_library(spark, texts, documents):
         assert row["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_encoded_columns(spark, documents):
+    text = F.col("text")
+    rows = documents.select(
+        "text", encode_text(spark, text, BYTE_BPE).alias("ids"), encode_checked(spark, text, BYTE_BPE).alias("checked")
+    ).withColumn("decoded", decode_ids(spark, F.col("ids"), BYTE_BPE))
+    for row in rows.collect():
+        assert row["decoded"].decode() == (row["text"] or "") and row["checked"]["decodes"]
+        assert row["ids"] == row["checked"]["ids"]
+
+
 def test_codes_give_every_id():
     rng = np.random.default_rng(0)
     for n in (0, 1, 511, 512, 513, 3000):
