@@ -20,8 +20,8 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -50,11 +50,11 @@ class TreeEncoder:
             self.bytes_of[rank] = token
         self.single = [ranks[bytes([b])] for b in range(256)]
         self.pieces = regex.compile(SPLIT).findall
-        self.pair_rank = Known(self._pair_rank)
-        self.pair_window = Known(self._pair_window)
-        self.window = Known(self._merged, limit=50_000)
-        self.short = Known(self._tree)
-        self.known_pieces = Known(self.encode_piece)
+        self.pair_rank = Known(self._pair_rank, limit=200_000)
+        self.pair_window = Known(self._pair_window, limit=200_000)
+        self.window = Known(self._merged, limit=20_000)
+        self.short = Known(self._tree, limit=100_000)
+        self.known_pieces = Known(self._encode_piece, limit=200_000)
         self.known = Known(self._encode_unit)
 
     def _pair_rank(self, pair: int) -> int | None:
@@ -109,20 +109,23 @@ class TreeEncoder:
     def encode_plain(self, text: str) -> list[int]:
         return [token for piece in self.pieces(text) for token in self.encode_piece(piece)]
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
+        return array("i", self.encode_piece(piece)).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
         """Ids of a word after one space; a plain word with one mark behind it needs no search for pieces."""
         known = self.known_pieces
         if word.isalpha():
-            return self.encode_piece(" " + word)
+            return self._encode_piece(" " + word)
         if word[:-1].isalpha() and word[-1] in ".,!":
             return known[" " + word[:-1]] + known[word[-1]]
-        return self.encode_plain(" " + word)
+        return array("i", self.encode_plain(" " + word)).tobytes()
 
     def _encode_unit(self, word: str) -> bytes | None:
         """Ids of a word after one space; None if white space at its ends may join that around it."""
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        return array("i", self._encode_word(word)).tobytes()
+        return self._encode_word(word)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; a null text has none.
@@ -155,10 +158,9 @@ def encode_text(spark: SparkSession, text: Column, path: str) -> Column:
     file = broadcast_file(spark, path)
 
     @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(texts: pd.Series) -> pd.Series:
         encode = _encoder(file.value).encode
-        for texts in batches:
-            yield pd.Series([encode(t) for t in texts], dtype=object)
+        return pd.Series([encode(t) for t in texts], dtype=object)
 
     return encoded(text)
 
@@ -168,30 +170,59 @@ def decode_ids(spark: SparkSession, ids: Column, path: str) -> Column:
     file = broadcast_file(spark, path)
 
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(rows: pd.Series) -> pd.Series:
         decode = _encoder(file.value).decode
-        for rows in batches:
-            yield pd.Series([b"" if r is None else decode(np.asarray(r)) for r in rows], dtype=object)
+        return pd.Series([b"" if r is None else decode(np.asarray(r)) for r in rows], dtype=object)
 
     return decoded(ids)
 
 
-def encode_documents(documents: DataFrame, path: str) -> DataFrame:
-    """doc_id and ``ids`` of every row; other columns are ignored, repeated rows stay."""
-    return documents.select("doc_id", encode_text(documents.sparkSession, F.col("text"), path).alias("ids"))
+def encode_checked(spark: SparkSession, text: Column, path: str) -> Column:
+    """A struct of ``ids`` as by ``encode_text`` and ``decodes``: whether decoding them gives back the text."""
+    file = broadcast_file(spark, path)
+
+    @F.pandas_udf("ids array<int>, decodes boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(file.value)
+        ids = [encoder.encode(t) for t in texts]
+        same = [encoder.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
+
+    return checked(text)
+
+
+def digest_ids(spark: SparkSession, ids: Column, path: str) -> Column:
+    """A struct of n_tokens and the SHA-256 of the ids (decimal, joined by commas) and of the bytes decoded from them.
+
+    On ``encode_text`` itself, Spark runs both functions in one Python task, so
+    that the ids of whole texts are never sent around.
+    """
+    file = broadcast_file(spark, path)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(rows: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(file.value)
+        decimal = [b"%d" % i for i in range(len(encoder.bytes_of))]
+        found = []
+        for row in rows:
+            ids = np.asarray(row)
+            listed = b",".join([decimal[i] for i in ids.tolist()])
+            found.append((len(ids), sha256(listed).hexdigest(), sha256(encoder.decode(ids)).hexdigest()))
+        return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(ids)
+
 
+def digest_encodings(documents: DataFrame, path: str) -> DataFrame:
+    """doc_id, token count and checksums of the ids and of their decoded bytes, for every row of (doc_id, text).
 
-def digest_encodings(encoded: DataFrame, path: str) -> DataFrame:
-    """Token count and checksums of the ids and of the bytes decoded from them, per row of (doc_id, ids)."""
-    return encoded.withColumn("decoded", decode_ids(encoded.sparkSession, F.col("ids"), path)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    Null and empty texts have no ids, repeated rows stay, other columns are ignored.
+    """
+    spark = documents.sparkSession
+    digests = digest_ids(spark, encode_text(spark, F.col("text"), path), path)
+    return documents.select("doc_id", digests.alias("d")).select("doc_id", "d.*")
 
 
 def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with the many-language vocabulary, decode them, and return checksums of both."""
-    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return digest_encodings(encode_documents(read_table(spark, folder, "documents"), path), path)
+    return digest_encodings(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
