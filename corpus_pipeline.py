@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiquery.llm.byte_bpe import decode_ids, encode_text
+from epiquery.llm.byte_bpe import encode_checked
 from epiquery.llm.decontaminate import contaminated_documents
 from epiquery.llm.quality import KEEP, quality_score, train_quality
 from epiquery.llm.simhash import near_duplicate_groups
@@ -51,14 +51,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, token ids, their number, and whether decoding them gives back the text (null counts as empty)."""
-    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "text", encode_text(spark, F.col("text"), path).alias("ids"))
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (decode_ids(spark, F.col("ids"), path) == text).alias("decodes"),
+    encoded = encode_checked(spark, F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return docs.select("doc_id", encoded.alias("e")).select(
+        "doc_id", "e.ids", F.size("e.ids").cast("long").alias("n_tokens"), "e.decodes"
     )
 
 
