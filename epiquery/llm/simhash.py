@@ -171,7 +171,9 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         linked = label != np.arange(len(values))
         return pd.DataFrame({"a": values[linked], "b": values[label[linked]]})
 
-    return dealt.groupBy("pair", "key", "part").applyInPandas(compare, "a long, b long")
+    # few bytes but much work: tasks of about 64 cells, not of some megabytes
+    tasks = ceil(len(keys) * count / (64 * CELL)) or 1
+    return dealt.repartition(tasks, "pair", "key", "part").groupBy("pair", "key", "part").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
