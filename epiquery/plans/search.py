@@ -40,7 +40,7 @@ def validate_search_requests(search_requests: DataFrame, index_model: str = INDE
     q = F.col("query")
     status = (
         F.when(q.isNull(), F.lit("null_query"))
-        .when(q.rlike(r"^\s*$"), F.lit("blank_query"))
+        .when(q.rlike(r"(?U)^\s*$"), F.lit("blank_query"))
         .when((k < 1) | (k > MAX_K), F.lit("bad_k"))
         .when(F.col("model_name").isNotNull() & (F.col("model_name") != F.lit(index_model)), F.lit("model_mismatch"))
         .otherwise(F.lit("ok"))

@@ -19,14 +19,21 @@ TOPK_WINDOW_LIMIT = 20000
 
 
 def build_session(app: str = "epiquery", master: str | None = None, cores: int = 8) -> SparkSession:
-    """A session for local runs and tests: AQE on, UI off, UTC clock."""
+    """A session: AQE on, UI off, UTC clock; on a local master also ``cores`` partitions and driver memory.
+
+    Without ``master`` the cluster's own sizes hold, as under spark-submit.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if (master or "").startswith("local"):
+        builder = (
+            builder.config("spark.sql.shuffle.partitions", str(cores))
+            .config("spark.default.parallelism", str(cores))
+            .config("spark.driver.memory", "16g")
+        )
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(cores))
-        .config("spark.default.parallelism", str(cores))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -34,7 +41,6 @@ def build_session(app: str = "epiquery", master: str | None = None, cores: int =
         .config("spark.sql.optimizer.windowGroupLimitThreshold", str(TOPK_WINDOW_LIMIT))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "16g")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -49,8 +55,9 @@ def prepare(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (as in
-    local tests) a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir``.  Only on a local master that names none
+    (as in tests) a fresh local folder is created and registered; on a cluster
+    executors would not see each other's files there, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="epiquery-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

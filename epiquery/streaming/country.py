@@ -31,6 +31,13 @@ def _paths(root: str) -> dict[str, str]:
     return {n: os.path.join(root, n) for n in ("current", "deltas", "frames", "_stream")}
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with its area ids as text; left to itself, Spark reads ids made of digits as numbers."""
+    stored = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == KEY else f.dataType) for f in stored]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def _replace_partitions(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(path)
 
@@ -41,11 +48,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     areas = batch.select(KEY).distinct()
     merged = batch
     if path_exists(spark, p["current"]):
-        existing = spark.read.parquet(p["current"]).join(areas, KEY, "left_semi")
+        existing = _read(spark, p["current"]).join(areas, KEY, "left_semi")
         merged = existing.unionByName(batch)
     merged = materialize(current_rows(merged), "merged-days")
     _replace_partitions(merged, p["current"])
-    cur = spark.read.parquet(p["current"]).join(areas, KEY, "left_semi")
+    cur = _read(spark, p["current"]).join(areas, KEY, "left_semi")
     _replace_partitions(daily_deltas(cur, keep_key=True), p["deltas"])
     _replace_partitions(map_frames(cur, keep_key=True), p["frames"])
 
@@ -71,13 +78,13 @@ def run_country_stream(spark: SparkSession, source: str, schema: T.StructType, r
 
 
 def streamed_daily_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["deltas"]).drop(KEY)
+    return _read(spark, _paths(root)["deltas"]).drop(KEY)
 
 
 def streamed_map_frames(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["frames"]).drop(KEY)
+    return _read(spark, _paths(root)["frames"]).drop(KEY)
 
 
 def streamed_current_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """The merged current table, with columns in the order of the ingested rows."""
-    return spark.read.parquet(_paths(root)["current"]).select(*columns)
+    return _read(spark, _paths(root)["current"]).select(*columns)
