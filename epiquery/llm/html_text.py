@@ -84,7 +84,7 @@ def _is_aside(name: str, attributes: str, parent: Element) -> bool:
     if name in DROPPED:
         return True
     if name == "header":  # a page's header, but not that of an article
-        while parent and parent.name not in ARTICLE:
+        while parent and parent.name != "article":
             parent = parent.parent
         return parent is None
     if not attributes or name in ("html", "body") or name in ARTICLE:

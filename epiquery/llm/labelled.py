@@ -23,4 +23,5 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
         .orderBy(F.xxhash64("_id"), "_id", "label")
         .limit(rows)
     )
-    return documents.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "label")
+    texts = documents.select("doc_id", "text")
+    return texts.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "label")
