@@ -96,7 +96,7 @@ def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
 
 def _measure(texts: list[bytes], split: list[list[bytes]]) -> pd.DataFrame:
     """The measures of a batch of texts with their words."""
-    counts = np.array([len(words) for words in split])
+    counts = np.array([len(words) for words in split], dtype=np.int64)
     bounds = np.concatenate([[0], np.cumsum(counts)])
     n = int(bounds[-1])
     owner = np.repeat(np.arange(len(split)), counts)
