@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiquery.functions.dates import month_period
@@ -343,6 +343,33 @@ def map_vaccines_job(spark: SparkSession, tables: str) -> DataFrame:
     return map_metric(_current(spark, tables, [COUNTRY, "vaccines"]), "vaccines")
 
 
+def world_totals(current: DataFrame) -> DataFrame:
+    """Worldwide sums of the six counters for every calendar day, a country's last reported value standing in for gaps.
+
+    A sum changes by what each country's value differs from its last reported
+    one, so the changes are added up per day and then over the days; the only
+    window without a key runs over one row per calendar day.  A sum is null until some
+    country has reported.  ``countries_reporting`` counts the rows of that very day.
+    """
+    earlier = Window.partitionBy(KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sofar = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes = current.select(
+        "date", *[(F.col(c) - F.coalesce(F.last(c, ignorenulls=True).over(earlier), F.lit(0))).alias(c) for c in COUNTERS]
+    )
+    daily = changes.groupBy("date").agg(F.count("*").alias("countries_reporting"), *[F.sum(c).alias(c) for c in COUNTERS])
+    span = daily.agg(F.min("date").alias("a"), F.max("date").alias("b")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("date"))
+    return days.join(daily, "date", "left").select(
+        "date",
+        F.coalesce("countries_reporting", F.lit(0)).cast("long").alias("countries_reporting"),
+        *[F.sum(c).over(sofar).alias(c) for c in COUNTERS],
+    )
+
+
+def world_totals_job(spark: SparkSession, tables: str) -> DataFrame:
+    return world_totals(_current(spark, tables, COUNTERS))
+
+
 def map_frames_job(spark: SparkSession, tables: str) -> DataFrame:
     return map_frames(_current(spark, tables, [COUNTRY, *MAP_METRICS]))
 

@@ -167,3 +167,20 @@ u AS ({_EXTREME_DAYS})
 SELECT u.country, u.extreme, u.date, u.daily_confirmed, u.policy, u.level, l.description
 FROM u LEFT JOIN policy_levels l ON l.policy = u.policy AND l.level = u.level
 """
+
+_COUNTERS = ("confirmed", "deaths", "recovered", "tests", "people_vaccinated", "vaccines")
+
+WORLD_TOTALS_SQL = f"""
+WITH {_CURRENT},
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM country_days),
+filled AS (
+  SELECT d.date, c.area_id,
+    {", ".join(f"last_value(c.{n} IGNORE NULLS) OVER w AS {n}" for n in _COUNTERS)}
+  FROM (SELECT days.date, a.area_id FROM days, (SELECT DISTINCT area_id FROM cur) a) d
+  LEFT JOIN cur c ON c.area_id = d.area_id AND c.date = d.date
+  WINDOW w AS (PARTITION BY d.area_id ORDER BY d.date)
+)
+SELECT date, count(area_id) AS countries_reporting,
+  {", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n in _COUNTERS)}
+FROM filled GROUP BY date
+"""

@@ -22,6 +22,7 @@ CASES = [
     (C.map_recovered_job, S.MAP_RECOVERED_SQL),
     (C.map_vaccines_job, S.MAP_VACCINES_SQL),
     (C.map_frames_job, S.MAP_FRAMES_SQL),
+    (C.world_totals_job, S.WORLD_TOTALS_SQL),
     (C.min_policy_days_job, S.MIN_POLICY_DAYS_SQL),
     (C.max_policy_days_job, S.MAX_POLICY_DAYS_SQL),
     (C.monthly_policy_extremes_job, S.MONTHLY_POLICY_EXTREMES_SQL),
