@@ -3,13 +3,10 @@
 Two encoders share this interface:
 
 - :class:`HashingEncoder`, the signed feature-hashing bag of words of
-  :mod:`epiquery.functions.hashing` (lexical, needs no model files);
-- :class:`SentenceModelEncoder`, a pretrained sentence-transformer exported to
-  ONNX with its ``tokenizer.json``, run with ONNX Runtime inside an iterator
-  Pandas UDF.  Each Python worker loads the model once and encodes Arrow
-  batches in fixed-size chunks; token vectors are mean-pooled over the
-  attention mask and L2-normalised, as the ``multi-qa-MiniLM-L6-cos-v1``
-  family expects.
+  :mod:`epiquery.functions.hashing` (lexical, needs no weights);
+- :class:`WordPieceEncoder`, a sentence encoder whose weights are a table of
+  word pieces with a vector each, so that words of related meaning get similar
+  vectors.
 
 The index manifest records the encoder's name, and searches refuse an index
 built with a different encoder.
@@ -17,20 +14,28 @@ built with a different encoder.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterator
+import re
+import unicodedata
+from collections import Counter
+from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from epiquery.functions.hashing import DIM, ENCODER_NAME, hash_embed
 
-DEFAULT_MODEL = "multi-qa-MiniLM-L6-cos-v1"
+SENTENCE_MODEL = "qa-mini-384"
+# A vocabulary is sent to every executor; published ones have 30,000 to 250,000 pieces.
+MAX_PIECES = 300_000
+# Words whose pieces a Python worker remembers.
+CACHED_WORDS = 200_000
+
+_WORD = re.compile(r"[^\W_]+")
 
 
 class TextEncoder(Protocol):
@@ -53,92 +58,74 @@ class HashingEncoder:
 HASHING = HashingEncoder()
 
 
-class OnnxSentenceModel:
-    """A sentence model in a folder holding ``model.onnx`` and ``tokenizer.json``."""
-
-    def __init__(self, model_dir: str, max_length: int = 256):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
-        self.tokenizer.enable_truncation(max_length)
-        self.tokenizer.enable_padding()
-        self.session = onnxruntime.InferenceSession(
-            os.path.join(model_dir, "model.onnx"), providers=["CPUExecutionProvider"]
-        )
-        self.inputs = {i.name for i in self.session.get_inputs()}
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        enc = self.tokenizer.encode_batch(texts)
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        tokens = self.session.run(None, feed)[0]
-        weights = mask[..., None].astype(np.float64)
-        pooled = (tokens * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1.0)
-        norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-        norms[norms == 0] = 1.0
-        return pooled / norms
-
-
-# One loaded model per Python worker process, keyed by the encoder's cache key.
-_LOADED: dict[str, object] = {}
-
-
-def encode_series(texts: pd.Series, model, dim: int, batch_size: int) -> pd.Series:
-    """Encode non-null texts in chunks of ``batch_size``; nulls stay null."""
-    out: list = [None] * len(texts)
-    present = [i for i, t in enumerate(texts) if t is not None]
-    for start in range(0, len(present), batch_size):
-        chunk = present[start : start + batch_size]
-        vecs = np.asarray(model.encode([texts.iloc[i] for i in chunk]))
-        if vecs.shape != (len(chunk), dim):
-            raise ValueError(f"encoder returned shape {vecs.shape}, expected ({len(chunk)}, {dim})")
-        for i, v in zip(chunk, vecs):
-            out[i] = v.astype(np.float32)
-    return pd.Series(out, dtype=object)
-
-
-class SentenceModelEncoder:
-    """A pretrained sentence model applied to a text column.
-
-    ``loader`` builds the model inside each worker (by default
-    :class:`OnnxSentenceModel` over ``model_dir``); it must be picklable.
+def words_of(text: str) -> list[str]:
+    """Lower-cased runs of letters and digits, accents removed."""
+    plain = unicodedata.normalize("NFD", text.lower())
+    return _WORD.findall("".join(c for c in plain if unicodedata.category(c) != "Mn") if not plain.isascii() else plain)
+
+
+def pieces_of(word: str, rows: dict[str, int], longest: int) -> list[int]:
+    """Rows of the longest pieces that spell the word from the left; none if some letter has no piece."""
+    found, start = [], 0
+    while start < len(word):
+        mark = "##" if start else ""
+        for end in range(min(len(word), start + longest), start, -1):
+            row = rows.get(mark + word[start:end])
+            if row is not None:
+                found.append(row)
+                start = end
+                break
+        else:
+            return []
+    return found
+
+
+def mean_vector(text: str, rows: dict[str, int], weights: np.ndarray, longest: int, cache: dict) -> np.ndarray:
+    """Unit-length mean of the vectors of a whole text's pieces; zeros when it has none."""
+    counts: Counter = Counter()
+    for word, n in Counter(words_of(text)).items():
+        pieces = cache.get(word)
+        if pieces is None:
+            pieces = pieces_of(word, rows, longest)
+            if len(cache) < CACHED_WORDS:
+                cache[word] = pieces
+        for piece in pieces:
+            counts[piece] += n
+    if not counts:
+        return np.zeros(weights.shape[1], dtype=np.float32)
+    total = np.fromiter(counts.values(), dtype=np.float64) @ weights[list(counts)]
+    norm = np.linalg.norm(total)
+    return (total / norm if norm else total).astype(np.float32)
+
+
+class WordPieceEncoder:
+    """A sentence encoder from a table of pieces: ``token`` ('##' marks one inside a word) and ``vector``.
+
+    Each word is spelt by its longest pieces, and a text's vector is the mean
+    of its pieces' vectors, scaled to unit length.  Whole texts are read.
     """
 
-    def __init__(
-        self,
-        model_dir: str | None = None,
-        name: str = DEFAULT_MODEL,
-        dim: int = 384,
-        batch_size: int = 64,
-        loader: Callable[[], object] | None = None,
-    ):
-        if model_dir is None and loader is None:
-            raise ValueError("give the folder of the exported model, or a loader")
-        self.model_dir = model_dir
+    def __init__(self, pieces: DataFrame, name: str = SENTENCE_MODEL):
+        stored = pieces.select("token", "vector").orderBy("token").limit(MAX_PIECES + 1).toPandas()
+        if not 0 < len(stored) <= MAX_PIECES:
+            raise ValueError(f"an encoder needs 1 to {MAX_PIECES} pieces")
+        weights = np.stack(stored["vector"]).astype(np.float64)
+        rows = {token: i for i, token in enumerate(stored["token"])}
         self.name = name
-        self.dim = dim
-        self.batch_size = batch_size
-        self.loader = loader
-
-    def _key(self) -> str:
-        return f"{self.name}|{self.model_dir}|{id(self.loader) if self.loader else ''}"
+        self.dim = weights.shape[1]
+        self._longest = max(len(token.removeprefix("##")) for token in rows)
+        self._model = pieces.sparkSession.sparkContext.broadcast((rows, weights))
 
     def column(self, text: Column | str) -> Column:
-        key, dim, batch = self._key(), self.dim, self.batch_size
-        loader = self.loader
-        model_dir = self.model_dir
+        model, longest = self._model, self._longest
 
         @pandas_udf(T.ArrayType(T.FloatType()))
         def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            model = _LOADED.get(key)
-            if model is None:
-                model = loader() if loader is not None else OnnxSentenceModel(model_dir)
-                _LOADED[key] = model
+            rows, weights = model.value
+            cache: dict = {}
             for texts in batches:
-                yield encode_series(texts, model, dim, batch)
+                yield pd.Series(
+                    [None if t is None else mean_vector(t, rows, weights, longest, cache) for t in texts], dtype=object
+                )
 
         return embed(F.col(text) if isinstance(text, str) else text)

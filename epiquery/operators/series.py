@@ -1,32 +1,16 @@
 """Ordered-series operators: previous-row values, row positions, forward fill.
 
-A plain ``Window.partitionBy(key).orderBy(time)`` puts every row of a key in
-one task.  These operators instead window over (key, month) segments, which
-bounds a task by one month of one key, and stitch the segments together with a
-small per-segment summary (row count, last value, last non-null value) that is
-scanned per key.  The summary has one row per key and month, so the second
-pass is tiny; the result is exactly that of the unsegmented window.
+(key, order) must be unique, as after merging versions: a window then holds at
+most one row per key and day, so no key can overload a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SEG = "_seg"
-_POS = "_pos"
-
-
-def _segment(df: DataFrame, order: str, segment: Column | None) -> DataFrame:
-    seg = segment if segment is not None else F.trunc(F.col(order), "month")
-    return df.withColumn(_SEG, seg)
-
-
-def _helpers(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("_")]
-
 
 def previous_values(
     df: DataFrame,
@@ -35,81 +19,28 @@ def previous_values(
     columns: Sequence[str],
     names: Sequence[str],
     index: str | None = None,
-    segment: Column | None = None,
-    carry_across_segments: bool = True,
 ) -> DataFrame:
     """Add, per row, each column's value on the previous row of its key.
 
     ``names`` are the output names of the previous values; the first row of a
     key gets null.  ``index`` optionally adds the zero-based position in
-    ``order`` within the key.  With ``carry_across_segments=False`` every
-    segment (by default, calendar month) is its own series.  (key, order) must
-    be unique.
+    ``order`` within the key.
     """
-    d = _segment(df, order, segment)
-    within = Window.partitionBy(*keys, _SEG).orderBy(order)
-    d = d.withColumn(_POS, F.row_number().over(within) - 1).withColumns(
-        {f"_lag_{i}": F.lag(c).over(within) for i, c in enumerate(columns)}
-    )
-    if not carry_across_segments:
-        out = d.withColumns({n: F.col(f"_lag_{i}") for i, n in enumerate(names)})
-        if index:
-            out = out.withColumn(index, F.col(_POS).cast("bigint"))
-        return out.drop(*_helpers(out))
-
-    summary = d.groupBy(*keys, _SEG).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max_by(c, F.col(order)).alias(f"_last_{i}") for i, c in enumerate(columns)],
-    )
-    by_seg = Window.partitionBy(*keys).orderBy(_SEG)
-    summary = summary.select(
-        *keys,
-        _SEG,
-        F.coalesce(
-            F.sum("_n").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        *[F.lag(f"_last_{i}").over(by_seg).alias(f"_carry_{i}") for i in range(len(columns))],
-    )
-    out = d.join(summary, [*keys, _SEG])
-    first = F.col(_POS) == 0
-    out = out.withColumns(
-        {n: F.when(first, F.col(f"_carry_{i}")).otherwise(F.col(f"_lag_{i}")) for i, n in enumerate(names)}
-    )
+    series = Window.partitionBy(*keys).orderBy(order)
+    added = {name: F.lag(c).over(series) for c, name in zip(columns, names)}
     if index:
-        out = out.withColumn(index, (F.col("_offset") + F.col(_POS)).cast("bigint"))
-    return out.drop(*_helpers(out))
+        added[index] = (F.row_number().over(series) - 1).cast("bigint")
+    return df.withColumns(added)
 
 
-def forward_fill(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    columns: Sequence[str],
-    segment: Column | None = None,
-) -> DataFrame:
+def forward_fill(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
     """Replace each null with the key's latest earlier non-null value.
 
     Leading nulls stay null, no rows are added and gaps have no length limit;
     non-null values are never changed, so filling twice equals filling once.
     """
-    d = _segment(df, order, segment)
-    within = Window.partitionBy(*keys, _SEG).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumns({f"_ff_{i}": F.last(c, ignorenulls=True).over(within) for i, c in enumerate(columns)})
-    # The filled value on a segment's last row is its last non-null value.
-    summary = d.groupBy(*keys, _SEG).agg(
-        *[F.max_by(f"_ff_{i}", F.col(order)).alias(f"_end_{i}") for i in range(len(columns))]
-    )
-    earlier = Window.partitionBy(*keys).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *keys,
-        _SEG,
-        *[F.last(f"_end_{i}", ignorenulls=True).over(earlier).alias(f"_carry_{i}") for i in range(len(columns))],
-    )
-    out = d.join(summary, [*keys, _SEG])
-    out = out.withColumns(
-        {c: F.coalesce(F.col(f"_ff_{i}"), F.col(f"_carry_{i}")) for i, c in enumerate(columns)}
-    )
-    return out.drop(*_helpers(out))
+    sofar = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumns({c: F.last(c, ignorenulls=True).over(sofar) for c in columns})
 
 
 def stride_positions(df: DataFrame, keys: Sequence[str], index: str, points: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ map frames, downsampled chart series, and the policy codes in force on the days
 of smallest and largest change.
 
 All series work is keyed by ``area_id`` (one name per id and back) and uses the
-segmented window operators of :mod:`epiquery.operators.series`.
+window operators of :mod:`epiquery.operators.series`.
 """
 
 from __future__ import annotations
@@ -188,9 +188,11 @@ def _period_changes(current: DataFrame, period, countries, per_month: bool) -> D
     """Absolute change of confirmed per row, between consecutive rows of the period (or month)."""
     df = in_period(current, period, countries) if period is not None else current
     df = df.select(KEY, F.col(COUNTRY).alias("country"), "date", "confirmed", *POLICIES)
-    out = previous_values(
-        df, [KEY], "date", ["confirmed"], ["prev_confirmed"], carry_across_segments=not per_month
-    )
+    series = [KEY]
+    if per_month:
+        df = df.withColumn("_month", F.trunc("date", "month"))
+        series = [KEY, "_month"]
+    out = previous_values(df, series, "date", ["confirmed"], ["prev_confirmed"])
     return out.withColumn("abs_delta", F.abs(F.col("confirmed") - F.col("prev_confirmed"))).where(
         F.col("abs_delta").isNotNull()
     )

@@ -1,56 +1,47 @@
-"""The pluggable encoder interface, exercised with a stub model in place of a sentence model."""
+"""The sentence encoder, against a plain calculation, and index search with it."""
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from epiquery.functions.encoders import HASHING, SentenceModelEncoder, encode_series
+from epiquery.functions.encoders import HASHING, WordPieceEncoder, pieces_of, words_of
 from epiquery.plans import index as I
 from epiquery.plans import search as Q
 
 
-def _stub_loader():
-    class Letters:
-        """A stand-in model: letter counts of a-h, normalised."""
+def test_words_are_spelt_by_their_longest_pieces():
+    rows = {t: i for i, t in enumerate(["a", "ab", "abc", "##c", "##cd", "##d", "b"])}
+    assert pieces_of("abcd", rows, 3) == [rows["abc"], rows["##d"]]
+    assert pieces_of("acd", rows, 3) == [rows["a"], rows["##cd"]]
+    assert pieces_of("abx", rows, 3) == []
+    assert words_of("Café-au LAIT_2, x") == ["cafe", "au", "lait", "2", "x"]
 
-        def encode(self, texts):
-            out = np.array([[t.lower().count(c) for c in "abcdefgh"] for t in texts], dtype=np.float64) + 1e-3
-            return out / np.linalg.norm(out, axis=1, keepdims=True)
 
-    return Letters()
+def test_vectors_are_scaled_means_of_pieces(spark):
+    pieces = spark.createDataFrame(
+        [("mask", [1.0, 0.0]), ("##s", [0.0, 1.0]), ("zero", [0.0, 0.0])], "token string, vector array<float>"
+    )
+    enc = WordPieceEncoder(pieces, "tiny")
+    # Made-up texts for the test: repeats, no known words, empty, null, and one far longer than any limit of a model.
+    texts = {0: "Masks mask", 1: "??", 2: "", 3: None, 4: "mask " * 50_000 + "masks " * 50_000, 5: "zero"}
+    df = spark.createDataFrame(list(texts.items()), "n int, text string")
+    got = {r["n"]: r["v"] for r in df.select("n", enc.column("text").alias("v")).collect()}
+    unit = np.array([2.0, 1.0]) / np.sqrt(5)
+    assert np.allclose(got[0], unit) and np.allclose(got[4], unit)
+    assert got[1] == got[2] == got[5] == [0.0, 0.0] and got[3] is None
 
 
-def test_encode_series_batches_and_keeps_nulls():
-    model = _stub_loader()
-    texts = pd.Series(["abc", None, "hhh", "", "bad cab", None, "gg"] * 3)
-    got = encode_series(texts, model, 8, batch_size=4)
-    assert got.isna().tolist() == texts.isna().tolist()
-    want = model.encode([t for t in texts if t is not None])
-    assert np.allclose(np.stack([v for v in got if v is not None]), want, atol=1e-6)
-    with pytest.raises(ValueError):
-        encode_series(texts, model, 16, batch_size=4)
-
-
-def test_sentence_encoder_in_spark(spark, sf0001):
-    enc = SentenceModelEncoder(name="stub-letters-8", dim=8, batch_size=5, loader=_stub_loader)
-    papers = spark.read.parquet(f"{sf0001}/papers.parquet")
-    rows = Q.embed_documents(papers, enc).collect()
-    model = _stub_loader()
-    for r in rows:
-        assert np.allclose(r["embedding"], model.encode([r["title_and_abstract"]])[0], atol=1e-6)
-
-
-def test_index_refuses_other_encoder(spark, sf0001, tmp_path):
-    enc = SentenceModelEncoder(name="stub-letters-8", dim=8, batch_size=16, loader=_stub_loader)
+def test_indexed_search_with_the_sentence_encoder(spark, sf0001, tmp_path):
     papers = spark.read.parquet(f"{sf0001}/papers.parquet")
-    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet")
+    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet").limit(100)
+    enc = WordPieceEncoder(spark.read.parquet(f"{sf0001}/encoder_tokens.parquet"))
     root = str(tmp_path / "index")
     manifest = I.build_search_index(papers, root, encoder=enc).first()
-    assert (manifest["encoder"], manifest["dim"]) == ("stub-letters-8", 8)
-    found = I.semantic_search(requests, root, enc).select("request_id", "rank", "score")
-    exact = Q.semantic_search_exact(requests, papers, enc).select("request_id", "rank")
-    assert found.select("request_id").distinct().count() <= exact.select("request_id").distinct().count()
+    assert (manifest["encoder"], manifest["dim"]) == ("qa-mini-384", 384)
+    found = {(r["request_id"], r["rank"]): r["score"] for r in I.semantic_search(requests, root, enc, 4096).collect()}
+    exact = {(r["request_id"], r["rank"]): r["score"] for r in Q.semantic_search_exact(requests, papers, enc).collect()}
+    assert set(found) == set(exact) and exact
+    assert max(abs(found[k] - exact[k]) for k in exact) < 0.05
     with pytest.raises(ValueError):
         I.ivf_lexical_search(requests, root, encoder=HASHING)
