@@ -92,11 +92,12 @@ def spread(df, after_shuffle: bool = False):
     shuffle (``after_shuffle=True``), adaptive execution sizes partitions by
     bytes and may merge a small but Python-heavy input into one task, and
     asking for the partition count would run the shuffle early; such inputs are
-    always spread round-robin over the cluster's cores.
+    always spread round-robin, over as many partitions as the session's shuffles
+    have and at least one per core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if after_shuffle:
-        return df.repartition(cores)
+        return df.repartition(max(cores, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

@@ -87,6 +87,14 @@ def test_country_plans_have_no_single_partition_step(spark, sf0001, job):
     assert "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [C.daily_deltas_job, C.forward_fill_counters_job, C.country_stats_job, C.map_frames_job],
+    ids=lambda j: j.__name__,
+)
+def test_country_series_scan_their_table_once(spark, sf0001, job):
+    assert _plan(job(spark, sf0001)).count("FileScan") == 1
+
+
 def test_search_uses_batched_python_only(spark, sf0001):
     plan = _plan(Q.hash_embed_documents_job(spark, sf0001))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan

@@ -6,9 +6,12 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from epiquery.plans import country as C
-from epiquery.streaming.country import run_country_stream, streamed_current_rows, streamed_daily_deltas
+from epiquery.streaming import country as stream
+from epiquery.streaming.country import merge_batch, run_country_stream, streamed_current_rows, streamed_daily_deltas
 from epiquery.streaming.search import run_search_stream, streamed_answers
 from epiquery.plans import search as Q
 
@@ -74,8 +77,6 @@ def test_search_stream_answers_each_request_once(spark, sf0001, tmp_path):
 
 
 def test_merging_a_batch_twice_changes_nothing(spark, odd, tmp_path):
-    from epiquery.streaming.country import merge_batch
-
     days = spark.read.parquet(f"{odd}/country_days.parquet")
     first = days.where("ingested_at < timestamp_ntz'2021-01-01 00:00:00'")
     rest = days.where("ingested_at >= timestamp_ntz'2021-01-01 00:00:00'")
@@ -89,3 +90,39 @@ def test_merging_a_batch_twice_changes_nothing(spark, odd, tmp_path):
     assert sorted(map(repr, twice.collect())) == sorted(map(repr, once))
     want = C.current_rows_job(spark, odd)
     assert twice.exceptAll(want).count() == 0 and want.exceptAll(twice).count() == 0
+
+
+def _sorted(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_area_ids_of_digits_stay_text(spark, odd, tmp_path):
+    days = spark.read.parquet(f"{odd}/country_days.parquet")
+    area = days.first()["area_id"]
+    digits = days.where(days.area_id == area).withColumn("area_id", F.lit("00401234"))
+    root = str(tmp_path / "out")
+    merge_batch(spark, digits, root)
+    once = _sorted(streamed_current_rows(spark, root, days.columns))
+    merge_batch(spark, digits, root)
+    assert _sorted(streamed_current_rows(spark, root, days.columns)) == once == _sorted(C.current_rows(digits))
+
+
+@pytest.mark.parametrize("step", ["daily_deltas", "map_frames", "publish"])
+def test_a_merge_stopped_at_any_step_changes_nothing(spark, odd, tmp_path, monkeypatch, step):
+    days = spark.read.parquet(f"{odd}/country_days.parquet")
+    early = days.where("ingested_at < timestamp_ntz'2021-01-01 00:00:00'")
+    root = str(tmp_path / "out")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    for batch, before in ((early, None), (days, C.current_rows(early))):
+        with monkeypatch.context() as patched:
+            patched.setattr(stream, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                merge_batch(spark, batch, root)
+        if before is not None:
+            assert _sorted(streamed_current_rows(spark, root, days.columns)) == _sorted(before)
+        merge_batch(spark, batch, root)
+    assert _sorted(streamed_current_rows(spark, root, days.columns)) == _sorted(C.current_rows(days))
+    assert _sorted(streamed_daily_deltas(spark, root)) == _sorted(C.daily_deltas(C.current_rows(days)))
