@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiquery.functions.encoders import HASHING, TextEncoder
+from epiquery.functions.encoders import HASHING, SENTENCE_MODEL, TextEncoder, WordPieceEncoder
 from epiquery.functions.hashing import hash_embed
 from epiquery.functions.text import display_fields
 from epiquery.operators.topk import topk_inner_product
@@ -24,7 +24,7 @@ from epiquery.plans.articles import with_article_ids
 from epiquery.session import materialize, prepare, spread
 from epiquery.sources.tables import read_table
 
-INDEX_MODEL = "qa-mini-384"
+INDEX_MODEL = SENTENCE_MODEL
 DEFAULT_K = 10
 MAX_K = 16384
 # The example query of the command-line search.
@@ -184,3 +184,20 @@ def search_result_display_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def search_one_query_job(spark: SparkSession, tables: str) -> DataFrame:
     return search_one_query(read_table(spark, tables, "papers"), EXAMPLE_QUERY, DEFAULT_K)
+
+
+def sentence_encoder(spark: SparkSession, tables: str) -> WordPieceEncoder:
+    return WordPieceEncoder(read_table(spark, tables, "encoder_tokens"))
+
+
+def embed_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    return embed_documents(read_table(spark, tables, "papers"), sentence_encoder(spark, tables))
+
+
+def embed_queries_job(spark: SparkSession, tables: str) -> DataFrame:
+    return embed_queries(read_table(spark, tables, "search_requests"), sentence_encoder(spark, tables))
+
+
+def semantic_search_exact_job(spark: SparkSession, tables: str) -> DataFrame:
+    requests, papers = read_table(spark, tables, "search_requests"), read_table(spark, tables, "papers")
+    return semantic_search_exact(requests, papers, sentence_encoder(spark, tables))
