@@ -1,6 +1,8 @@
 """Command line: build the search index, search it, or run any job over a folder of tables.
 
     python -m epiquery.cli build-index --tables DIR --out INDEX_DIR
+    python -m epiquery.cli build-index --csv FILE --header link=url --header heading=title --out INDEX_DIR
+    python -m epiquery.cli country-report --tables DIR --country NAME --start 2020-03 --end 2021-02
     python -m epiquery.cli search --tables DIR --q "effect of face coverings for covid" --k 10
     python -m epiquery.cli search-index --index INDEX_DIR --q "face masks" --k 10
     python -m epiquery.cli search-index --index INDEX_DIR --requests DIR --out OUT_DIR
@@ -16,8 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiquery.plans import articles, country, index, search, vectors
+from epiquery.plans import articles, country, index, policies, search, vectors
 from epiquery.session import build_session
+from epiquery.sources.csv_files import read_articles_csv, read_country_csv
 from epiquery.sources.tables import read_table
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -39,6 +42,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_policy_extremes": country.monthly_policy_extremes_job,
     "describe_policies": country.describe_policies_job,
     "describe_extreme_policies": country.describe_extreme_policies_job,
+    "world_totals": country.world_totals_job,
+    "policy_periods": policies.policy_periods_job,
+    "cases_by_policy_level": policies.cases_by_policy_level_job,
     "clean_articles": articles.clean_articles_job,
     "count_clean_articles": articles.count_clean_articles_job,
     "dropped_articles": articles.dropped_articles_job,
@@ -47,6 +53,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "validate_search_requests": search.validate_search_requests_job,
     "hash_embed_documents": search.hash_embed_documents_job,
     "hash_embed_queries": search.hash_embed_queries_job,
+    "embed_documents": search.embed_documents_job,
+    "embed_queries": search.embed_queries_job,
+    "semantic_search": index.semantic_search_job,
+    "semantic_search_exact": search.semantic_search_exact_job,
     "lexical_search": search.lexical_search_job,
     "search_result_display": search.search_result_display_job,
     "reject_bad_vectors": vectors.reject_bad_vectors_job,
@@ -60,15 +70,31 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _headers(pairs: list[str] | None) -> dict[str, str] | None:
+    return dict(pair.rsplit("=", 1) for pair in pairs) if pairs else None
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="epiquery")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; omit under spark-submit")
     sub = parser.add_subparsers(dest="cmd", required=True)
 
     b = sub.add_parser("build-index", help="build the article search index")
-    b.add_argument("--tables", required=True)
+    articles_from = b.add_mutually_exclusive_group(required=True)
+    articles_from.add_argument("--tables", help="folder holding papers.parquet")
+    articles_from.add_argument("--csv", help="article file with a header line")
+    b.add_argument("--header", action="append", metavar="HEADER=FIELD", help="a header of the CSV file and its field")
     b.add_argument("--out", required=True)
 
+    c = sub.add_parser("country-report", help="daily changes and policies of one country over a month range")
+    c.add_argument("--tables", required=True, help="folder holding policy_levels.parquet, and country_days.parquet unless --csv is given")
+    c.add_argument("--csv", help="country-by-day file with a header line")
+    c.add_argument("--header", action="append", metavar="HEADER=FIELD", help="a header of the CSV file and its field")
+    c.add_argument("--country", help="exact name; the first one by default")
+    c.add_argument("--start", default="2020-03", help="first month, as 2020-03")
+    c.add_argument("--end", default="2021-02", help="last month")
+    c.add_argument("--out", help="where to write the report; shown if left out")
+
     s = sub.add_parser("search", help="answer one query text with its top-k articles")
     s.add_argument("--tables", required=True)
     s.add_argument("--q", required=True)
@@ -94,7 +120,23 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session("epiquery", master=args.master)
     if args.cmd == "build-index":
-        index.build_search_index(read_table(spark, args.tables, "papers"), args.out).show(truncate=False)
+        papers = (
+            read_articles_csv(spark, args.csv, _headers(args.header)) if args.csv else read_table(spark, args.tables, "papers")
+        )
+        index.build_search_index(papers, args.out).show(truncate=False)
+    elif args.cmd == "country-report":
+        days = (
+            read_country_csv(spark, args.csv, headers=_headers(args.header))
+            if args.csv
+            else read_table(spark, args.tables, "country_days")
+        )
+        (start_year, start_month), (end_year, end_month) = (map(int, m.split("-")) for m in (args.start, args.end))
+        period = (start_month, start_year, end_month, end_year)
+        report = policies.country_report(days, read_table(spark, args.tables, "policy_levels"), args.country, period)
+        if args.out:
+            report.write.parquet(args.out)
+        else:
+            report.orderBy("date").show(10_000, truncate=False)
     elif args.cmd == "search":
         found = search.search_one_query(read_table(spark, args.tables, "papers"), args.q, args.k)
         found.orderBy("rank").show(args.k, truncate=60)

@@ -27,6 +27,8 @@ from epiquery.sources.tables import read_table
 INDEX_MODEL = SENTENCE_MODEL
 DEFAULT_K = 10
 MAX_K = 16384
+# Requests for one text that a task answers at a time.
+SHARE = 1000
 # The example query of the command-line search.
 EXAMPLE_QUERY = "effect of face coverings for covid"
 
@@ -89,13 +91,16 @@ def embedded_articles(papers: DataFrame, encoder: TextEncoder = HASHING) -> Data
     return materialize(arts.withColumn("embedding", encoder.column("title_and_abstract")), "articles")
 
 
-def embedded_texts(texts: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
-    """Distinct query texts with a compact id and their vectors, materialised once.
+def embedded_texts(requests: DataFrame, encoder: TextEncoder = HASHING) -> DataFrame:
+    """Distinct query texts with their largest k, a compact id and their vectors, materialised once.
 
     The id is assigned before the texts are written, so it is fixed in the stored
     copy and every later read sees the same id for the same text; the long id
-    then stands in for the (possibly very long) text in shuffles.
+    then stands in for the (possibly very long) text in shuffles.  ``shares`` is
+    the number of parts in which a text's requests are answered.
     """
+    shares = F.ceil(F.count("*") / SHARE).cast("long")
+    texts = requests.groupBy("query").agg(F.max("k").alias("k"), shares.alias("shares"))
     return materialize(
         spread(texts, after_shuffle=True)
         .withColumn("tid", F.monotonically_increasing_id())
@@ -110,11 +115,17 @@ def search_texts(texts: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, texts: DataFrame, hits: DataFrame, articles: DataFrame) -> DataFrame:
-    """Join per-text hits to article fields, then fan out to each request (rank <= its k)."""
+    """Join per-text hits to article fields, then fan out to each request (rank <= its k).
+
+    The requests of one text are split into shares of about ``SHARE``, and its
+    hits are copied to each, so a text that dominates the log is answered by many tasks.
+    """
     meta = articles.select("id", "paper_uid", "title", "abstract", "authors", "url")
-    per_text = hits.join(meta, "id")
-    keyed = requests.select("request_id", "query", "k").join(texts.select("query", "tid"), "query")
-    return keyed.join(per_text, "tid").where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
+    keyed = requests.select("request_id", "query", "k").join(texts.select("query", "tid", "shares"), "query")
+    keyed = keyed.withColumn("share", F.pmod(F.xxhash64("request_id"), "shares")).drop("shares")
+    copies = texts.select("tid", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    per_share = hits.join(meta, "id").join(copies, "tid")
+    return keyed.join(per_share, ["tid", "share"]).where(F.col("rank") <= F.col("k")).select(*RESULT_COLUMNS)
 
 
 def lexical_search(
@@ -130,7 +141,7 @@ def lexical_search(
     """
     prepare(search_requests.sparkSession)
     requests = valid_requests(search_requests, index_model)
-    texts = embedded_texts(requests.groupBy("query").agg(F.max("k").alias("k")), encoder)
+    texts = embedded_texts(requests, encoder)
     articles = embedded_articles(papers, encoder)
     return answer_requests(requests, texts, search_texts(texts, articles), articles)
 

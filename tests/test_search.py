@@ -124,3 +124,19 @@ def test_skewed_request_log_matches_brute_force(spark):
         want = np.sort(mat @ brute_vector(q))[::-1][: min(k, len(texts))]
         rows = sorted(got[rid], key=lambda r: r["rank"])
         assert np.allclose([r["score"] for r in rows], want, atol=1e-9)
+
+
+def test_requests_of_a_dominant_text_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(Q, "SHARE", 7)
+    papers = spark.createDataFrame(
+        [(str(i), f"masks study {i}", None, None, None) for i in range(300)],
+        "paper_uid string, title string, abstract string, authors string, url string",
+    )
+    # Made-up log for the test: nine in ten requests say the same, a few of them ask for every article.
+    log = [(i, "masks" if i % 10 else f"study {i}", 1000 if i % 50 == 1 else 3, None) for i in range(200)]
+    requests = spark.createDataFrame(log, "request_id long, query string, no_of_results int, model_name string")
+    texts = Q.embedded_texts(Q.valid_requests(requests))
+    assert texts.where("query = 'masks'").first()["shares"] == 26
+    got = {(r["request_id"], r["rank"]) for r in Q.lexical_search(requests, papers).collect()}
+    assert got == {(i, rank) for i, _, k, _ in log for rank in range(1, min(k, 300) + 1)}
+    assert Q.lexical_search(requests, papers).count() == len(got)
