@@ -1,8 +1,9 @@
 """Benchmark items inside documents, also when their numbers, names or units were changed.
 
 Both sides are turned into templates: words lose case and marks, and numbers,
-units and names become typed placeholders.  Windows of five template words are
-hashed and joined.  A document holds an item if at least 0.8 of the item's
+units and names become typed placeholders.  A capitalised word may be a name or
+just begin a sentence, so it is read both ways.  Windows of five template words
+are hashed and joined.  A document holds an item if at least 0.8 of the item's
 windows are found in it, and if what stands in the placeholders fits: within
 one copy of the item, equal values must have been replaced by equal values.
 
@@ -39,80 +40,97 @@ UNITS = frozenset(
     "minutes hour hours day days week weeks month months year years dollar dollars cent cents euro euros usd eur gbp".split()
 )
 #: Flags in the low bits of a word's code; the rest is the hash of the word.
-NUMBER, UNIT, CAPITAL, STOP = 1, 2, 4, 8
+NUMBER, UNIT, CAPITAL = 1, 2, 4
 FLAGS = 4
 
 
 def word_code(word: bytes) -> int:
-    """Hash and flags of a word; only the stop flag if it has neither letters nor digits."""
-    text = word.decode()
-    letters = "".join(filter(str.isalnum, text))
-    stop = STOP if text.rstrip("\"')]}»”’*")[-1:] in tuple(".!?:") else 0
+    """Hash and flags of a word; 0 if it has neither letters nor digits."""
+    letters = "".join(filter(str.isalnum, word.decode()))
     if not letters:
-        return stop
+        return 0
     small = letters.lower()
     flags = NUMBER if any(map(str.isdigit, letters)) else UNIT if small in UNITS else 0
     capital = CAPITAL if letters[0].isupper() and letters[1:].islower() else 0
-    return xxhash.xxh64_intdigest(small) >> FLAGS << FLAGS | flags | capital | stop
+    return xxhash.xxh64_intdigest(small) >> FLAGS << FLAGS | flags | capital
 
 
 CODES = Known(word_code)
 _PLACEHOLDERS = {kind: np.uint64(xxhash.xxh64_intdigest(name)) for kind, name in ((NUMBER, "<number>"), (UNIT, "<unit>"), (CAPITAL, "<name>"))}
 
 
+def _mix(hashes: np.ndarray, words: np.ndarray | np.uint64) -> np.ndarray:
+    """Hashes of windows that are one word longer."""
+    hashes = (hashes ^ words) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def _in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
+    return bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+
+
 def template_windows(texts: list[str | None], bitmap: np.ndarray | None = None) -> pd.DataFrame:
-    """The template windows of texts: row (number of the text), place, hash (signed), and values in placeholders.
+    """The template windows of texts: row (number of the text), place, hash (signed), firm, and values in placeholders.
 
     ``values`` has the hash of the word behind each of the window's words, 0
-    where the word is not a placeholder.  Units and names count as such only
-    next to a number and inside a sentence.  Windows without two plain words are
-    left out, as they fit nearly anything; so are those not in ``bitmap``.
+    where the word is not a placeholder.  Units count as such only next to a
+    number.  A window comes once for every way to read its capitalised words, as
+    names or as plain words.  Readings without two plain words are left out, as
+    they fit nearly anything; so are those not in ``bitmap``.  A window is firm if
+    it has two plain words however it is read.
     """
     split = [(text or "").encode().split() for text in texts]
     codes = np.array([CODES[word] for words in split for word in words], dtype=np.uint64)
     owner = np.repeat(np.arange(len(split)), [len(words) for words in split])
-    stop = (codes & np.uint64(STOP)) != 0
-    follows = np.zeros(len(codes), dtype=bool)  # inside a sentence
-    follows[1:] = ~stop[:-1] & (owner[1:] == owner[:-1])
-    real = codes >> np.uint64(FLAGS) != 0
-    codes, owner, follows = codes[real], owner[real], follows[real]
+    real = codes != 0
+    codes, owner = codes[real], owner[real]
     n = len(codes) - WINDOW + 1
     if n <= 0:
-        return pd.DataFrame({"row": [], "place": [], "hash": [], "values": []}, dtype=object)
+        return pd.DataFrame({"row": [], "place": [], "hash": [], "firm": [], "values": []}, dtype=object)
     number = (codes & np.uint64(NUMBER)) != 0
     unit = (codes & np.uint64(UNIT)) != 0
     unit[1:] &= number[:-1]
     unit[0] = False
-    name = ((codes & np.uint64(CAPITAL)) != 0) & follows & ~number & ~unit
+    slot = number | unit
+    capital = ((codes & np.uint64(CAPITAL)) != 0) & ~slot
     words = codes >> np.uint64(FLAGS)
     template = words.copy()
-    for kind, where in ((NUMBER, number), (UNIT, unit), (CAPITAL, name)):
-        template[where] = _PLACEHOLDERS[kind]
-    slot = number | unit | name
-    hashes = np.zeros(n, dtype=np.uint64)
-    plain = np.zeros(n, dtype=np.int8)
+    template[number], template[unit] = _PLACEHOLDERS[NUMBER], _PLACEHOLDERS[UNIT]
+    capitals = np.zeros(n, dtype=np.uint8)  # a bit for each of the window's words
+    plain, sure = np.zeros(n, dtype=np.int8), np.zeros(n, dtype=np.int8)
     for i in range(WINDOW):
-        hashes = (hashes ^ template[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
+        capitals |= capital[i : i + n].astype(np.uint8) << i
         plain += ~slot[i : i + n]
-    use = (owner[:n] == owner[WINDOW - 1 :]) & (plain >= 2)
-    if bitmap is not None:
-        bit = (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
-        use &= bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-    at = np.flatnonzero(use)
-    values = np.where(slot, words, 0).astype(np.int64)
+        sure += ~(slot | capital)[i : i + n]
+    inside = owner[:n] == owner[WINDOW - 1 :]
+    ambiguous = np.flatnonzero(inside & (capitals != 0))
+    patterns = np.flatnonzero(np.bincount(capitals[ambiguous]))
+    found = []
+    for names in range(1 << WINDOW):
+        if names == 0:
+            at = np.flatnonzero(inside & (plain >= 2))
+        elif (patterns & names == names).any():
+            at = ambiguous[(capitals[ambiguous] & names == names) & (plain[ambiguous] >= 2 + names.bit_count())]
+        else:
+            continue
+        hashes = np.zeros(len(at), dtype=np.uint64)
+        for i in range(WINDOW):
+            hashes = _mix(hashes, _PLACEHOLDERS[CAPITAL] if names >> i & 1 else template[at + i])
+        if bitmap is not None:
+            known = _in_bitmap(hashes, bitmap)
+            at, hashes = at[known], hashes[known]
+        each = at[:, None] + np.arange(WINDOW)
+        replaced = slot[each] | (names >> np.arange(WINDOW) & 1 == 1)
+        found.append((at, hashes.view(np.int64), np.where(replaced, words[each], 0).astype(np.int64)))
+    at, hashes, values = (np.concatenate(parts) for parts in zip(*found))
     return pd.DataFrame(
-        {
-            "row": owner[at],
-            "place": at,
-            "hash": hashes[at].view(np.int64),
-            "values": pd.Series(list(values[at[:, None] + np.arange(WINDOW)]), dtype=object),
-        }
+        {"row": owner[at], "place": at, "hash": hashes, "firm": sure[at] >= 2, "values": pd.Series(list(values), dtype=object)}
     )
 
 
 def _windows(texts: DataFrame, key: str, bitmap=None) -> DataFrame:
-    """(key, place, hash, values) of all windows of the rows (key, text)."""
+    """(key, place, hash, firm, values) of all windows of the rows (key, text)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if bitmap is None else np.frombuffer(bitmap.value, dtype=np.uint8)
@@ -121,10 +139,10 @@ def _windows(texts: DataFrame, key: str, bitmap=None) -> DataFrame:
             for _, part in rows.groupby(sizes.to_numpy()):
                 found = template_windows(part["text"].tolist(), bits)
                 found[key] = part[key].to_numpy()[found["row"].to_numpy(dtype=int)]
-                yield found[[key, "place", "hash", "values"]]
+                yield found[[key, "place", "hash", "firm", "values"]]
 
     return texts.select(key, "text").where(F.col(key).isNotNull()).mapInPandas(
-        cut, f"{key} long, place long, hash long, values array<long>"
+        cut, f"{key} long, place long, hash long, firm boolean, values array<long>"
     )
 
 
@@ -144,14 +162,18 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     bitmap[bits.toPandas().iloc[:, 0].to_numpy(dtype=np.int64)] = 1
     shared = spark.sparkContext.broadcast(np.packbits(bitmap, bitorder="little").tobytes())
 
-    totals = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    found = materialize(_windows(documents, "doc_id", shared), "benchmark-windows").join(
-        items.select("item_id", "hash", F.col("place").alias("item_place"), F.col("values").alias("item_values")), "hash"
-    )
+    items = items.select("item_id", "hash", "firm", F.col("place").alias("item_place"), F.col("values").alias("item_values"))
+    found = materialize(_windows(documents, "doc_id", shared).drop("firm"), "benchmark-windows").join(items, "hash")
+    # names in place of its other capitalised words may leave a window without two plain words, so firm ones also count alone
+    windows = F.count_distinct("item_place"), F.count_distinct(F.when(F.col("firm"), F.col("item_place")))
+    totals = items.groupBy("item_id").agg(windows[0].alias("all"), windows[1].alias("all_firm"))
     alike = (
-        found.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("shared"))
+        found.groupBy("doc_id", "item_id").agg(windows[0].alias("shared"), windows[1].alias("shared_firm"))
         .join(totals, "item_id")
-        .select("doc_id", "item_id", (F.col("shared") / F.col("windows")).alias("similarity"))
+        .select(
+            "doc_id", "item_id",
+            F.greatest(F.col("shared") / F.col("all"), F.try_divide("shared_firm", "all_firm")).alias("similarity"),
+        )
         .where(F.col("similarity") >= SIMILARITY)
     )
     slots = (

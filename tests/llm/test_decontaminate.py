@@ -13,9 +13,9 @@ CHANGED = ITEMS[0][1].replace("12", "30").replace("Ann", "Eve").replace("Tom", "
 UNEVEN = ITEMS[0][1].replace("12 apples", "30 apples").replace("12 more", "41 more")
 
 
-def find(spark, rows):
+def find(spark, rows, items=ITEMS):
     documents = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, item_id string")
-    benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     return {(r["doc_id"], r["item_id"]): r for r in contaminated_documents(documents, benchmark).collect()}
 
 
@@ -44,6 +44,20 @@ def test_equal_values_must_stay_equal(spark):
     assert (1, 1) not in found or found[1, 1]["slots_fit"] < 1
 
 
+def test_names_that_begin_sentences_can_change(spark):
+    # made-up word problems
+    item = "Tom has 12 apples and 3 pears. Tom gives 5 apples to his sister. Tom buys 7 more apples. How many apples does he have left?"
+    short = "Compute 12 plus 35 * 7"
+    rows = [
+        (1, f"{FILL}. {item.replace('Tom', 'Max')} {FILL}"),
+        (2, f"{FILL} {item.replace('Tom', 'Will').replace('12', '15')}"),
+        (3, item.replace("How", "So how").replace("5", "6")),
+        (4, item.replace("apples", "books").replace("gives", "lends").replace("buys", "finds")),
+        (5, f"{FILL}. {short.replace('12', '14')}"),
+    ]
+    assert set(find(spark, rows, [(1, item), (2, short)])) == {(1, 1), (2, 1), (3, 1), (5, 2)}
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, ITEMS[1][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
