@@ -7,6 +7,10 @@ are hashed and joined.  A document holds an item if at least 0.8 of the item's
 windows are found in it, and if what stands in the placeholders fits: within
 one copy of the item, equal values must have been replaced by equal values.
 
+Plain copies are found without templates as well: by windows of five words as
+they stand, or by the whole item if it is shorter.  They need no plain words, so
+they also find sums, very short items and copies in other letter case.
+
 Documents only send windows that may occur in the benchmark.  A bitmap of fixed
 size tells them apart; where it is wrong, the join drops the window.
 """
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.vocabulary import Known
@@ -40,17 +44,23 @@ UNITS = frozenset(
     "minutes hour hours day days week weeks month months year years dollar dollars cent cents euro euros usd eur gbp".split()
 )
 #: Flags in the low bits of a word's code; the rest is the hash of the word.
-NUMBER, UNIT, CAPITAL = 1, 2, 4
+NUMBER, UNIT, CAPITAL, OPERATOR = 1, 2, 4, 8
 FLAGS = 4
+#: Signs that are words of their own after a number, so that "2 + 2" is not "2, 2".
+OPERATORS = frozenset("+-*/=<>^%×÷−·≤≥≠")
 
 
 def word_code(word: bytes) -> int:
-    """Hash and flags of a word; 0 if it has neither letters nor digits."""
-    letters = "".join(filter(str.isalnum, word.decode()))
+    """Hash and flags of a word; 0 if it has neither letters nor digits and is no operator."""
+    text = word.decode()
+    letters = "".join(filter(str.isalnum, text))
     if not letters:
-        return 0
+        return xxhash.xxh64_intdigest(text) >> FLAGS << FLAGS | OPERATOR if OPERATORS.issuperset(text) else 0
     small = letters.lower()
     flags = NUMBER if any(map(str.isdigit, letters)) else UNIT if small in UNITS else 0
+    if flags == NUMBER:  # signs between digits count: 1.5 is not 15
+        inner = text[text.index(letters[0]) : text.rindex(letters[-1]) + 1]
+        small = inner.replace(",", "").lower()
     capital = CAPITAL if letters[0].isupper() and letters[1:].islower() else 0
     return xxhash.xxh64_intdigest(small) >> FLAGS << FLAGS | flags | capital
 
@@ -70,24 +80,64 @@ def _in_bitmap(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
 
 
-def template_windows(texts: list[str | None], bitmap: np.ndarray | None = None) -> pd.DataFrame:
-    """The template windows of texts: row (number of the text), place, hash (signed), firm, and values in placeholders.
+#: Kinds of windows: as they stand, templates, and templates with two plain words however they are read.
+PLAIN, TEMPLATE, FIRM = 0, 1, 2
+
+
+def word_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words of the texts, and the number of the text each belongs to."""
+    split = [(text or "").encode().split() for text in texts]
+    codes = np.array([CODES[word] for words in split for word in words], dtype=np.uint64)
+    owner = np.repeat(np.arange(len(split)), [len(words) for words in split])
+    return codes[codes != 0], owner[codes != 0]
+
+
+def plain_windows(codes: np.ndarray, owner: np.ndarray, sizes: list[int] | None = None, bitmap: np.ndarray | None = None) -> pd.DataFrame:
+    """The windows of words as they stand: row (number of the text), place, hash (signed), kind and size.
+
+    Of texts to search, windows of all ``sizes`` that are in ``bitmap``, each once
+    a text; of items (without ``sizes``) the windows of ``WINDOW`` words, or the
+    whole item if it is shorter.
+    """
+    operator = (codes & np.uint64(OPERATOR)) != 0
+    number = (codes & np.uint64(NUMBER)) != 0
+    use = ~operator
+    use[1:] |= number[:-1] & (owner[1:] == owner[:-1])
+    words, owner = codes[use] >> np.uint64(FLAGS), owner[use]
+    lengths = np.bincount(owner)[owner] if len(owner) else owner
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))]
+    hashes = np.full(len(words), 1, dtype=np.uint64)  # another start than that of templates
+    for size in range(1, min(WINDOW, len(words)) + 1):
+        n = len(words) - size + 1
+        hashes = _mix(hashes[:n], words[size - 1 :])
+        if sizes is not None and size not in sizes:
+            continue
+        inside = owner[:n] == owner[size - 1 :]
+        if sizes is None and size < WINDOW:
+            inside &= lengths[:n] == size
+        if bitmap is not None:
+            inside &= _in_bitmap(hashes, bitmap)
+        at = np.flatnonzero(inside)
+        found.append((at, hashes[at], np.full(len(at), size)))
+    at, hashes, size = (np.concatenate(parts) for parts in zip(*found))
+    windows = pd.DataFrame({"row": owner[at], "place": at, "hash": hashes.view(np.int64), "kind": PLAIN, "size": size, "values": None})
+    return windows if sizes is None else windows.drop_duplicates(["row", "hash"])
+
+
+def template_windows(codes: np.ndarray, owner: np.ndarray, bitmap: np.ndarray | None = None) -> pd.DataFrame:
+    """The template windows of texts: row (number of the text), place, hash (signed), kind, size, and values in placeholders.
 
     ``values`` has the hash of the word behind each of the window's words, 0
     where the word is not a placeholder.  Units count as such only next to a
     number.  A window comes once for every way to read its capitalised words, as
     names or as plain words.  Readings without two plain words are left out, as
-    they fit nearly anything; so are those not in ``bitmap``.  A window is firm if
-    it has two plain words however it is read.
+    they fit nearly anything; so are those not in ``bitmap``.
     """
-    split = [(text or "").encode().split() for text in texts]
-    codes = np.array([CODES[word] for words in split for word in words], dtype=np.uint64)
-    owner = np.repeat(np.arange(len(split)), [len(words) for words in split])
-    real = codes != 0
+    real = (codes & np.uint64(OPERATOR)) == 0
     codes, owner = codes[real], owner[real]
     n = len(codes) - WINDOW + 1
     if n <= 0:
-        return pd.DataFrame({"row": [], "place": [], "hash": [], "firm": [], "values": []}, dtype=object)
+        return pd.DataFrame({"row": [], "place": [], "hash": [], "kind": [], "size": [], "values": []}, dtype=object)
     number = (codes & np.uint64(NUMBER)) != 0
     unit = (codes & np.uint64(UNIT)) != 0
     unit[1:] &= number[:-1]
@@ -124,57 +174,66 @@ def template_windows(texts: list[str | None], bitmap: np.ndarray | None = None)
         replaced = slot[each] | (names >> np.arange(WINDOW) & 1 == 1)
         found.append((at, hashes.view(np.int64), np.where(replaced, words[each], 0).astype(np.int64)))
     at, hashes, values = (np.concatenate(parts) for parts in zip(*found))
+    kind = np.where(sure[at] >= 2, FIRM, TEMPLATE)
     return pd.DataFrame(
-        {"row": owner[at], "place": at, "hash": hashes, "firm": sure[at] >= 2, "values": pd.Series(list(values), dtype=object)}
+        {"row": owner[at], "place": at, "hash": hashes, "kind": kind, "size": WINDOW, "values": pd.Series(list(values), dtype=object)}
     )
 
 
-def _windows(texts: DataFrame, key: str, bitmap=None) -> DataFrame:
-    """(key, place, hash, firm, values) of all windows of the rows (key, text)."""
+def _windows(texts: DataFrame, key: str, sizes: list[int] | None = None, bitmap=None) -> DataFrame:
+    """(key, place, hash, kind, size, values) of all windows of the rows (key, text)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if bitmap is None else np.frombuffer(bitmap.value, dtype=np.uint8)
         for rows in batches:
-            sizes = rows["text"].str.len().fillna(0).cumsum() // (6 * BATCH_WORDS)
-            for _, part in rows.groupby(sizes.to_numpy()):
-                found = template_windows(part["text"].tolist(), bits)
-                found[key] = part[key].to_numpy()[found["row"].to_numpy(dtype=int)]
-                yield found[[key, "place", "hash", "firm", "values"]]
+            parts = rows["text"].str.len().fillna(0).cumsum() // (6 * BATCH_WORDS)
+            for _, part in rows.groupby(parts.to_numpy()):
+                codes, owner = word_codes(part["text"].tolist())
+                for found in (plain_windows(codes, owner, sizes, bits), template_windows(codes, owner, bits)):
+                    found[key] = part[key].to_numpy()[found["row"].to_numpy(dtype=int)]
+                    yield found[[key, "place", "hash", "kind", "size", "values"]]
 
     return texts.select(key, "text").where(F.col(key).isNotNull()).mapInPandas(
-        cut, f"{key} long, place long, hash long, firm boolean, values array<long>"
+        cut, f"{key} long, place long, hash long, kind int, size int, values array<long>"
     )
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, similarity, slots_fit) for each document and each benchmark item that it holds.
 
-    ``similarity`` is the share of the item's template windows in the document,
-    ``slots_fit`` the share of its placeholder values that were replaced
-    consistently (1 without placeholders).  Null or empty texts, rows with a null
-    id, and items with fewer than five words match nothing.  Repeated rows
-    count once, other columns are ignored.
+    ``similarity`` is the share of the item's windows in the document, as they
+    stand or as templates, whichever is larger.  ``slots_fit`` is the share of the
+    item's placeholder values that were replaced consistently (1 without
+    placeholders); templates count only if it is at least ``SIMILARITY``.  An item
+    of a few words is held by every document with these words in a row.  Null or
+    empty texts and rows with a null id match nothing.  Repeated rows count once,
+    other columns are ignored.
     """
     spark = documents.sparkSession
     items = _windows(benchmark, "item_id").distinct()
-    bits = items.select(F.pmod("hash", F.lit(BITMAP_BITS)).cast("int")).distinct()
-    bitmap = np.zeros(BITMAP_BITS, dtype=np.uint8)  # bounded: at most BITMAP_BITS numbers come
-    bitmap[bits.toPandas().iloc[:, 0].to_numpy(dtype=np.int64)] = 1
+    bits = items.select(F.pmod("hash", F.lit(BITMAP_BITS)).cast("int").alias("bit"), "size").distinct().toPandas()
+    bitmap = np.zeros(BITMAP_BITS, dtype=np.uint8)  # bounded: at most BITMAP_BITS numbers of each size come
+    bitmap[bits["bit"].to_numpy(dtype=np.int64)] = 1
     shared = spark.sparkContext.broadcast(np.packbits(bitmap, bitorder="little").tobytes())
+    sizes = [int(size) for size in bits["size"].unique()]
 
-    items = items.select("item_id", "hash", "firm", F.col("place").alias("item_place"), F.col("values").alias("item_values"))
-    found = materialize(_windows(documents, "doc_id", shared).drop("firm"), "benchmark-windows").join(items, "hash")
-    # names in place of its other capitalised words may leave a window without two plain words, so firm ones also count alone
-    windows = F.count_distinct("item_place"), F.count_distinct(F.when(F.col("firm"), F.col("item_place")))
-    totals = items.groupBy("item_id").agg(windows[0].alias("all"), windows[1].alias("all_firm"))
+    items = items.select("item_id", "hash", "kind", F.col("place").alias("item_place"), F.col("values").alias("item_values"))
+    found = materialize(_windows(documents, "doc_id", sizes, shared).drop("kind", "size"), "benchmark-windows").join(items, "hash")
+
+    def windows(name: str) -> list[Column]:
+        """How many of an item's windows there are: as they stand, all templates, and firm ones."""
+        kinds = {"plain": F.col("kind") == PLAIN, "template": F.col("kind") != PLAIN, "firm": F.col("kind") == FIRM}
+        return [F.count_distinct(F.when(of, F.col("item_place"))).alias(f"{name}_{kind}") for kind, of in kinds.items()]
+
+    def share(kind: str) -> Column:
+        return F.coalesce(F.try_divide(f"shared_{kind}", f"all_{kind}"), F.lit(0.0))
+
+    # with names for its capitalised words a window may lack two plain words, so firm ones also count alone
     alike = (
-        found.groupBy("doc_id", "item_id").agg(windows[0].alias("shared"), windows[1].alias("shared_firm"))
-        .join(totals, "item_id")
-        .select(
-            "doc_id", "item_id",
-            F.greatest(F.col("shared") / F.col("all"), F.try_divide("shared_firm", "all_firm")).alias("similarity"),
-        )
-        .where(F.col("similarity") >= SIMILARITY)
+        found.groupBy("doc_id", "item_id").agg(*windows("shared"))
+        .join(items.groupBy("item_id").agg(*windows("all")), "item_id")
+        .select("doc_id", "item_id", share("plain").alias("plain"), F.greatest(share("template"), share("firm")).alias("template"))
+        .where(F.greatest("plain", "template") >= SIMILARITY)
     )
     slots = (
         found.withColumn("slot", F.explode(F.arrays_zip("item_values", "values")))
@@ -186,7 +245,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     return (
         alike.join(slots, ["doc_id", "item_id"], "left")
         .withColumn("slots_fit", F.coalesce("slots_fit", F.lit(1.0)))
-        .where(F.col("slots_fit") >= SIMILARITY)
+        .withColumn("similarity", F.greatest("plain", F.when(F.col("slots_fit") >= SIMILARITY, F.col("template"))))
+        .where(F.col("similarity") >= SIMILARITY)
+        .select("doc_id", "item_id", "similarity", "slots_fit")
     )
 
 

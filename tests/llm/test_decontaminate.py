@@ -58,6 +58,22 @@ def test_names_that_begin_sentences_can_change(spark):
     assert set(find(spark, rows, [(1, item), (2, short)])) == {(1, 1), (2, 1), (3, 1), (5, 2)}
 
 
+def test_plain_copies_are_always_found(spark):
+    # made-up benchmark items without enough plain words for templates, and documents
+    items = [
+        (1, "Compute 12 + 35 * 17 - 4 / 2 + 9"),
+        (2, "What is the capital city of Australia?"),
+        (3, "Ann, Bob, Eve, Tom, Max and Kim met Joe, Sue, Pat, Lee and Amy in Rome."),
+        (4, "2 + 2"),
+        (5, "Name three rivers."),
+    ]
+    rows = [(10 + i, f"{FILL}. {text} {FILL}") for i, text in items]
+    rows += [(20 + i, f"A Heading\n{text.lower()}\n{FILL}") for i, text in items]
+    rows += [(31, f"Geography\n{items[1][1]}"), (32, f"{FILL} 2, 2 {FILL} 2 * 2, name three"), (33, "rivers"), (34, items[4][1])]
+    expected = {(tens + i, i) for tens in (10, 20) for i, _ in items} | {(31, 2), (34, 5)}
+    assert set(find(spark, rows, items)) == expected
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, ITEMS[1][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
