@@ -5,8 +5,8 @@ notices, adverts, forms, scripts and reader comments are left out by element,
 role and class name.  Every remaining block of text passes points for its
 length and its commas to its container, half of them to the next one up, and so
 on; a container's points are discounted by the share of its text that is links.
-The best container is the article, together with siblings that score well.
-All blocks in it are kept, however short.
+The best container is the article, together with all that stands beside it and
+is not mostly links.  All blocks in it are kept, however short.
 """
 
 from __future__ import annotations
@@ -63,7 +63,9 @@ MARKUP = re.compile(
     r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|=\s*\"[^\"]*\"|=\s*'[^']*'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-#: Points of a sibling, against those of the best container, from which it belongs to the article.
+#: Share of links in its text up to which a neighbour of the best container belongs to the article.
+MOST_LINKS = 0.5
+#: Points of a neighbour, against those of the best container, from which it belongs to it with more links too.
 SIBLING = 0.2
 
 
@@ -192,6 +194,37 @@ def _link_text(element: Element) -> int:
     return total
 
 
+def _link_share(element: Element) -> float:
+    """The share of links in all text of an element."""
+    total = links = 0
+    stack = [(element, element.name == "a")]
+    while stack:
+        part, linked = stack.pop()
+        if isinstance(part, str):
+            size = len("".join(part.split()))
+            total += size
+            links += size * linked
+        elif not part.dropped:
+            stack += [(inner, linked or part.name == "a") for inner in part.parts]
+    return links / max(1, total)
+
+
+def _neighbours(parent: Element) -> list[Element]:
+    """The blocks in an element; loose text and inline elements between two blocks form one."""
+    found: list[Element] = []
+    loose = None
+    for part in parent.parts:
+        if isinstance(part, str) or part.name in INLINE:
+            if loose is None:
+                loose = Element("", parent)
+                found.append(loose)
+            loose.parts.append(part)
+        else:
+            loose = None
+            found.append(part)
+    return found
+
+
 def _score(container: Element) -> float:
     """A container's points, less the share of its text that is links."""
     return container.points * (1 - min(1.0, container.links / max(1, container.text)))
@@ -224,19 +257,19 @@ def main_text(html: str | None) -> str:
         if outer.name in ARTICLE:
             best = outer
         outer = outer.parent
+    while best.name not in ARTICLE and best.parent and best.parent.text == best.text:  # a wrapper without other text
+        best = best.parent
     if best.name in ARTICLE or not best.parent:
         return " ".join(text for _, text in _blocks(best))
     least = SIBLING * _score(best)
     chosen = []
-    for part in best.parent.parts:
-        if isinstance(part, str) or part.dropped:
+    for part in _neighbours(best.parent):
+        if part.dropped:
             continue
-        text = " ".join(text for _, text in _blocks(part))
-        links = _link_text(part) / max(1, len(text))
         heading = re.fullmatch(r"h[1-6]", part.name)
-        if part is best or heading or id(part) in containers and _score(part) >= least or part.name == "p" and links < 0.3:
-            chosen.append(text)
-    return " ".join(filter(None, chosen))
+        if part is best or heading or _link_share(part) <= MOST_LINKS or id(part) in containers and _score(part) >= least:
+            chosen += [text for _, text in _blocks(part)]
+    return " ".join(chosen)
 
 
 def extract_text(html: Column) -> Column:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from epiquery.llm.html_text import extract_pages, main_text
@@ -19,6 +21,15 @@ def test_only_the_article_is_kept(wrap):
     assert main_text(page) == "A title One, two & three, and a long enough sentence. Next line. Short."
 
 
+def test_an_article_in_several_parts_is_kept_whole():
+    body = "".join(f"<p>Paragraph {i} is long, as it should be, and tells a part of the story in plain words.</p>" for i in range(10))
+    links = "<div><a href='/a'>One</a> | <a href='/b'>Two</a></div>"
+    parts = f"<div>A title</div><div class=lead><p>Short standfirst.</p></div>By <b>a writer</b>{{}}<div><p>The end.</p></div>{links}"
+    expected = " ".join(["A title Short standfirst. By a writer", *re.findall("<p>(.*?)</p>", body), "The end."])
+    for text in (f"<div>{body}</div>", f"<div><div>{body}</div></div>"):
+        assert main_text(f"<body>{''.join(ASIDES)}{links}{parts.format(text)}</body>") == expected
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p>", "<div" * 3, "plain  text", "a < b")] == ["", "", "", "", "plain text", "a < b"]
     assert main_text("<p>" * 2000 + "x") == "x"
