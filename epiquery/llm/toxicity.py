@@ -1,10 +1,11 @@
 """Toxic texts by a factorization machine over hashed terms.
 
 A text is the set of its words and their beginnings, each hashed to one of
-``BUCKETS`` numbers.  Terms that are common, or clearly more frequent in one
-class of the sample, take part.  A text's
-score adds a weight per term and, for every pair of terms, the inner product of
-their learnt factors.  So a pair such as an insult and the mention of a group
+``BUCKETS`` numbers.  Terms take part that are common, clearly more frequent in
+one class of the sample, or frequent where a first machine without them errs:
+these may be neutral alone and tell only together with others.  A text's score adds
+a weight per term and, for every pair of terms, the inner product of their learnt
+factors.  So a pair such as an insult and the mention of a group
 can weigh more than its parts, which a sum of single weights cannot express.
 All pairs together cost no more than the terms: their sum is half of the
 squared sum of factors less the sum of squares.
@@ -34,7 +35,7 @@ FACTORS = 4
 BEGINNINGS = (5, 7)
 #: Terms in this share of the sample always take part.
 COMMON = 0.1
-#: Rarer terms take part if their log-likelihood ratio between the classes exceeds this.
+#: Rarer terms take part if the log-likelihood ratio of their texts' labels to those expected exceeds this.
 TELLING = 20
 #: Documents scoring at least this are toxic.
 REJECT = 0.3
@@ -86,17 +87,17 @@ class FactorizationMachine:
         """Probability of label 1 for each set of terms."""
         return self._score(*self._sums(sets), len(sets))[0]
 
-    def _choose(self, sets: list[np.ndarray], labels: np.ndarray) -> int:
-        """Give the terms that take part their places; returns how many there are."""
-        positive = [s for s, label in zip(sets, labels) if label == 1]
-        n = np.bincount(np.concatenate(sets), minlength=BUCKETS).astype(float)
-        ones = np.bincount(np.concatenate(positive), minlength=BUCKETS).astype(float)
-        rate = len(positive) / len(sets)
+    def _choose(self, sets: list[np.ndarray], labels: np.ndarray, expected: np.ndarray) -> int:
+        """Give places to terms whose labels differ from the expected probabilities; returns how many terms have one."""
+        terms, sizes = np.concatenate(sets), [len(s) for s in sets]
+        n = np.bincount(terms, minlength=BUCKETS).astype(float)
+        ones = np.bincount(terms, np.repeat(labels == 1, sizes), BUCKETS)
+        likely = np.bincount(terms, np.repeat(np.clip(expected, 0.01, 0.99), sizes), BUCKETS)
         ratio = np.zeros(BUCKETS)
-        for count, share in ((ones, rate), (n - ones, 1 - rate)):
+        for count, share in ((ones, likely), (n - ones, n - likely)):
             some = count > 0
-            ratio[some] += 2 * count[some] * np.log(count[some] / (n[some] * share))
-        chosen = np.flatnonzero((ratio > TELLING) | (n > COMMON * len(sets)))
+            ratio[some] += 2 * count[some] * np.log(count[some] / share[some])
+        chosen = np.flatnonzero((ratio > TELLING) | (n > COMMON * len(sets)) | (self.place >= 0))
         self.place[chosen] = np.arange(len(chosen))
         return len(chosen)
 
@@ -106,8 +107,16 @@ class FactorizationMachine:
         self.bias = float(np.log((mean + 1e-3) / (1 - mean + 1e-3)))
         if len(np.unique(labels)) < 2:
             return self
+        start = self.bias
+        self._learn(sets, labels, self._choose(sets, labels, np.full(len(sets), mean)), rounds, seed)
+        n = self._choose(sets, labels, self.predict(sets))
+        self.bias = start
+        self._learn(sets, labels, n, rounds, seed)
+        return self
+
+    def _learn(self, sets: list[np.ndarray], labels: np.ndarray, n: int, rounds: int, seed: int) -> None:
+        """Learn weights and factors of the n terms that have a place."""
         rng = np.random.default_rng(seed)
-        n = self._choose(sets, labels)
         self.weight, self.factors = np.zeros(n), rng.normal(0, 0.01, (n, FACTORS))
         past_w, past_v, past_b = np.full(n, 1e-3), np.full((n, FACTORS), 1e-3), 1e-3
         for _ in range(rounds):
@@ -118,17 +127,16 @@ class FactorizationMachine:
                 score, total = self._score(places, owner, len(batch))
                 off = (score - labels[batch]) / len(batch)
                 each = off[owner]
-                slope_w = np.bincount(places, each, n) + 1e-3 * self.weight
+                slope_w = np.bincount(places, each, n) + 1e-4 * self.weight
                 pull = each[:, None] * (total[owner] - self.factors[places])
                 slope_v = np.stack([np.bincount(places, pull[:, k], n) for k in range(FACTORS)], axis=1)
-                slope_v += 1e-3 * self.factors
+                slope_v = slope_v + 1e-4 * self.factors
                 past_w += slope_w**2
                 past_v += slope_v**2
                 past_b += off.sum() ** 2
                 self.weight -= 0.2 * slope_w / np.sqrt(past_w)
-                self.factors -= 0.02 * slope_v / np.sqrt(past_v)
+                self.factors -= 0.05 * slope_v / np.sqrt(past_v)
                 self.bias -= 0.2 * off.sum() / np.sqrt(past_b)
-        return self
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCUMENTS) -> FactorizationMachine:

@@ -65,6 +65,25 @@ def test_pairs_of_terms_count(spark):
     assert predicted.tolist() == [True, False, False, True]
 
 
+def test_rare_terms_that_tell_only_together():
+    """Each term of the pair is in 3% of the texts, and about as often in toxic ones as others are."""
+    import numpy as np
+
+    from epiquery.llm.toxicity import FactorizationMachine
+
+    rng = np.random.default_rng(3)
+    sets, labels = [], []
+    for i in range(12_000):
+        a, b, insult = i < 360, 330 <= i < 690, i >= 11_440
+        words = {*rng.integers(100, 400, 20).tolist(), *[10] * a, *[20] * b, *[30] * insult}
+        sets.append(np.array(sorted(words), dtype=np.int32))
+        labels.append(float(a and b or insult))
+    model = FactorizationMachine().fit(sets, np.array(labels))
+    others = list(range(100, 120))
+    toxic = model.predict([np.array(s + others, dtype=np.int32) for s in ([], [10], [20], [10, 20], [30])]) > 0.3
+    assert toxic.tolist() == [False, False, False, True, True]
+
+
 def test_folds(spark):
     row = spark.createDataFrame([(7, None)], "a long, b long").select(fold(F.col("a"), 5).alias("a"), fold(F.col("b"), 5).alias("b")).first()
     import zlib
