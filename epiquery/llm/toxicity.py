@@ -32,7 +32,7 @@ BUCKETS = 1 << 20
 #: Learnt factors per term.
 FACTORS = 4
 #: Lengths of the word beginnings that are terms too, as word endings vary.
-BEGINNINGS = (5, 7)
+BEGINNINGS = range(3, 9)
 #: Terms in this share of the sample always take part.
 COMMON = 0.1
 #: Rarer terms take part if the log-likelihood ratio of their texts' labels to those expected exceeds this.

@@ -2,7 +2,7 @@ import random
 
 from epiquery.llm.labelled import fold
 from epiquery.llm.quality import score_quality
-from epiquery.llm.toxicity import score_toxicity
+from epiquery.llm.toxicity import score_toxicity, terms_of
 from pyspark.sql import functions as F
 
 WORDS = "the old river runs past a quiet town where people read books and grow beans near green hills".split()
@@ -84,6 +84,12 @@ def test_rare_terms_that_tell_only_together():
     assert toxic.tolist() == [False, False, False, True, True]
 
 
+def test_words_share_beginnings_of_every_length():
+    stem = "abcdefgh"
+    for n in range(3, 9):
+        assert len(set(terms_of(f"{stem[:n]}xy".encode())) & set(terms_of(f"{stem[:n]}zz".encode()))) == n - 2
+
+
 def test_folds(spark):
     row = spark.createDataFrame([(7, None)], "a long, b long").select(fold(F.col("a"), 5).alias("a"), fold(F.col("b"), 5).alias("b")).first()
     import zlib
