@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import base64
 from array import array
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.merging import SHIFT, merge_pairs
-from epiquery.llm.vocabulary import Known, broadcast_file, tokenizer_file
+from epiquery.llm.vocabulary import Known, broadcast_file, held, tokenizer_file
 from epiquery.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
@@ -50,11 +49,11 @@ class TreeEncoder:
             self.bytes_of[rank] = token
         self.single = [ranks[bytes([b])] for b in range(256)]
         self.pieces = regex.compile(SPLIT).findall
-        self.pair_rank = Known(self._pair_rank, limit=200_000)
-        self.pair_window = Known(self._pair_window, limit=200_000)
+        self.pair_rank = Known(self._pair_rank, limit=100_000)
+        self.pair_window = Known(self._pair_window, limit=100_000)
         self.window = Known(self._merged, limit=20_000)
         self.short = Known(self._tree, limit=100_000)
-        self.known_pieces = Known(self._encode_piece, limit=200_000)
+        self.known_pieces = Known(self._encode_piece, limit=100_000)
         self.known = Known(self._encode_unit)
 
     def _pair_rank(self, pair: int) -> int | None:
@@ -148,18 +147,13 @@ class TreeEncoder:
         return b"".join([bytes_of[i] for i in ids.tolist()])
 
 
-@lru_cache(maxsize=2)
-def _encoder(file: bytes) -> TreeEncoder:
-    return TreeEncoder(file)
-
-
 def encode_text(spark: SparkSession, text: Column, path: str) -> Column:
     """Token ids (array of int) of each text by the rank file at ``path``; none for a null or empty text."""
     file = broadcast_file(spark, path)
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        encode = _encoder(file.value).encode
+        encode = held(TreeEncoder, file.value).encode
         return pd.Series([encode(t) for t in texts], dtype=object)
 
     return encoded(text)
@@ -171,7 +165,7 @@ def decode_ids(spark: SparkSession, ids: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(rows: pd.Series) -> pd.Series:
-        decode = _encoder(file.value).decode
+        decode = held(TreeEncoder, file.value).decode
         return pd.Series([b"" if r is None else decode(np.asarray(r)) for r in rows], dtype=object)
 
     return decoded(ids)
@@ -183,7 +177,7 @@ def encode_checked(spark: SparkSession, text: Column, path: str) -> Column:
 
     @F.pandas_udf("ids array<int>, decodes boolean")
     def checked(texts: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(file.value)
+        encoder = held(TreeEncoder, file.value)
         ids = [encoder.encode(t) for t in texts]
         same = [encoder.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
@@ -201,7 +195,7 @@ def digest_ids(spark: SparkSession, ids: Column, path: str) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(rows: pd.Series) -> pd.DataFrame:
-        encoder = _encoder(file.value)
+        encoder = held(TreeEncoder, file.value)
         decimal = [b"%d" % i for i in range(len(encoder.bytes_of))]
         found = []
         for row in rows:

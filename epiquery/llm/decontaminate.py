@@ -13,6 +13,10 @@ they also find sums, very short items and copies in other letter case.
 
 Documents only send windows that may occur in the benchmark.  A bitmap of fixed
 size tells them apart; where it is wrong, the join drops the window.
+
+Many items may share a sentence, such as an instruction, and many documents too.
+So documents and items first meet over each item's rarest windows only, as many
+as leave no item out; all windows are then counted for the pairs that met.
 """
 
 from __future__ import annotations
@@ -22,10 +26,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiquery.llm.vocabulary import Known
+from epiquery.llm.vocabulary import Known, held
+from epiquery.operators.joins import broadcast_if_small
 from epiquery.session import materialize
 from epiquery.sources.tables import read_table
 
@@ -65,7 +70,6 @@ def word_code(word: bytes) -> int:
     return xxhash.xxh64_intdigest(small) >> FLAGS << FLAGS | flags | capital
 
 
-CODES = Known(word_code)
 _PLACEHOLDERS = {kind: np.uint64(xxhash.xxh64_intdigest(name)) for kind, name in ((NUMBER, "<number>"), (UNIT, "<unit>"), (CAPITAL, "<name>"))}
 
 
@@ -87,7 +91,8 @@ PLAIN, TEMPLATE, FIRM = 0, 1, 2
 def word_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The codes of all words of the texts, and the number of the text each belongs to."""
     split = [(text or "").encode().split() for text in texts]
-    codes = np.array([CODES[word] for words in split for word in words], dtype=np.uint64)
+    known = held(Known, word_code)
+    codes = np.array([known[word] for words in split for word in words], dtype=np.uint64)
     owner = np.repeat(np.arange(len(split)), [len(words) for words in split])
     return codes[codes != 0], owner[codes != 0]
 
@@ -198,6 +203,43 @@ def _windows(texts: DataFrame, key: str, sizes: list[int] | None = None, bitmap=
     )
 
 
+def _bitmap(items: DataFrame) -> bytes:
+    """The bits of all windows of the items; each task sets those of one part, so only finished parts are collected."""
+    part = BITMAP_BITS >> 6
+    bits = items.select(F.pmod("hash", F.lit(BITMAP_BITS)).cast("int").alias("bit")).distinct()
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        number = int(rows["bit"].iloc[0]) // part
+        bits = np.zeros(part, dtype=np.uint8)
+        bits[rows["bit"].to_numpy() - number * part] = 1
+        return pd.DataFrame({"number": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    parts = bits.groupBy(F.floor(F.col("bit") / part)).applyInPandas(pack, "number int, bits binary").collect()
+    found = {r["number"]: bytes(r["bits"]) for r in parts}
+    return b"".join(found.get(i, bytes(part >> 3)) for i in range(64))
+
+
+def rarest_windows(items: DataFrame) -> DataFrame:
+    """(item_id, hash) of each item's windows that the fewest items share: every document holding the item has one of them.
+
+    At most n - ceil(``SIMILARITY`` n) of an item's n windows may be missing, so
+    one more than that suffices, for each of the ways in which windows are counted.
+    """
+    shared = items.groupBy("hash").agg(F.count("*").alias("times"))
+    ways = F.when(F.col("kind") == PLAIN, F.array(F.lit(PLAIN))).when(F.col("kind") == FIRM, F.array(F.lit(TEMPLATE), F.lit(FIRM)))
+    places = (
+        items.join(shared, "hash").select("item_id", "item_place", "hash", "times", F.explode(F.coalesce(ways, F.array(F.lit(TEMPLATE)))).alias("way"))
+        .groupBy("item_id", "way", "item_place").agg(F.max("times").alias("times"), F.collect_set("hash").alias("hashes"))
+    )
+    of_item = Window.partitionBy("item_id", "way")
+    n = F.count("*").over(of_item)
+    return (
+        places.withColumn("needed", n - F.ceil(n * SIMILARITY - 1e-9) + 1)
+        .withColumn("rank", F.row_number().over(of_item.orderBy("times", "item_place")))
+        .where("rank <= needed").select("item_id", F.explode("hashes").alias("hash")).distinct()
+    )
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, similarity, slots_fit) for each document and each benchmark item that it holds.
 
@@ -210,15 +252,15 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     other columns are ignored.
     """
     spark = documents.sparkSession
-    items = _windows(benchmark, "item_id").distinct()
-    bits = items.select(F.pmod("hash", F.lit(BITMAP_BITS)).cast("int").alias("bit"), "size").distinct().toPandas()
-    bitmap = np.zeros(BITMAP_BITS, dtype=np.uint8)  # bounded: at most BITMAP_BITS numbers of each size come
-    bitmap[bits["bit"].to_numpy(dtype=np.int64)] = 1
-    shared = spark.sparkContext.broadcast(np.packbits(bitmap, bitorder="little").tobytes())
-    sizes = [int(size) for size in bits["size"].unique()]
+    items = materialize(_windows(benchmark, "item_id").distinct(), "benchmark-items")
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    shared = spark.sparkContext.broadcast(_bitmap(items))
 
     items = items.select("item_id", "hash", "kind", F.col("place").alias("item_place"), F.col("values").alias("item_values"))
-    found = materialize(_windows(documents, "doc_id", sizes, shared).drop("kind", "size"), "benchmark-windows").join(items, "hash")
+    asked = materialize(_windows(documents, "doc_id", sizes, shared).drop("kind", "size"), "document-windows")
+    pairs = asked.select("doc_id", "hash").join(broadcast_if_small(rarest_windows(items)), "hash").select("doc_id", "item_id").distinct()
+    pairs = materialize(pairs, "document-items")
+    found = asked.join(pairs.join(items, "item_id"), ["doc_id", "hash"])
 
     def windows(name: str) -> list[Column]:
         """How many of an item's windows there are: as they stand, all templates, and firm ones."""

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from epiquery.sources.tables import read_table
 
 
-
 def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
 
@@ -51,16 +50,21 @@ SAME_KIND = {
 #: Elements that implied ends do not reach through.
 SCOPES = _names("table ul ol dl article section div main td th blockquote body html")
 ROLES = _names("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar")
-#: Words in class names and ids that mark what is not the article.
+#: Class names and ids that mark what is not the article: one of these words, alone or with words that only say where or what kind of box.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|sidebar|side-?bar|nav\w*|menu\w*|breadcrumbs?|footer|masthead|"
-    r"comments?|comment-?list|disqus|replies|respond|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|newsletter|subscribe|"
-    r"signup|login|share|sharing|social|related|recommend\w*|widget\w*|pagination|pager|skip-?link|toolbar)(?:$|[\s_-])",
+    r"(?:(?:site|page|global|top|bottom|left|right|main|primary|secondary|post|entry|article|user|reader|mobile|sticky|cookie|social|js)[_-]+)*"
+    r"(?:ads?|advert|adverts|advertisements?|advertising|adsense|sponsor|sponsors|sponsored|promo|promos|promotions?|banner|side-?bar|"
+    r"nav|navbar|navigation|menu|menubar|breadcrumbs?|footer|masthead|comments?|disqus|replies|respond|cookies?|consent|gdpr|notices?|"
+    r"alerts?|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|recommendations|widgets?|"
+    r"pagination|pager|skip-?link|toolbar)"
+    r"(?:[_-]+(?:box|list|area|section|bar|block|wrap|wrapper|container|inner|content|items?|links?|buttons?|icons?|widget|banner|notice|"
+    r"slot|unit|form|posts?|articles?|stories|thread|feed|menu|panel|top|bottom|left|right|\d+))*",
     re.I,
 )
+HEADING = re.compile("h[1-6]")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 MARKUP = re.compile(
-    r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|=\s*\"[^\"]*\"|=\s*'[^']*'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
+    r"<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 #: Share of links in its text up to which a neighbour of the best container belongs to the article.
@@ -81,29 +85,53 @@ class Element:
         self.text = self.links = 0
 
 
-def _is_aside(name: str, attributes: str, parent: Element) -> bool:
-    """Whether an element holds something other than the article."""
+def _marked(found: dict[str, str], name: str) -> bool:
+    """Whether role, class or id say that an element is not the article; ids of headings only repeat their words."""
+    names = found.get("class", "").split() + ([] if HEADING.fullmatch(name) else found.get("id", "").split())
+    return found.get("role", "").lower() in ROLES or any(map(ASIDE.fullmatch, names))
+
+
+def _is_aside(name: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element holds something other than the article, and whether only its marks say so."""
     if name in DROPPED:
-        return True
+        return True, False
     if name == "header":  # a page's header, but not that of an article
-        while parent and parent.name != "article":
-            parent = parent.parent
-        return parent is None
-    if not attributes or name in ("html", "body") or name in ARTICLE:
-        return False
+        return not _inside(parent, "article"), False
+    if not attributes or name in ("html", "body", "main"):
+        return False, False
     found = {k.lower(): unescape(a or b or c) for k, a, b, c in ATTRIBUTE.findall(attributes)}
-    return (
-        "hidden" in found
-        or found.get("aria-hidden", "").lower() == "true"
-        or found.get("role", "").lower() in ROLES
-        or bool(HIDDEN.search(found.get("style", "")))
-        or bool(ASIDE.search(found.get("class", "")) or ASIDE.search(found.get("id", "")))
-    )
+    if "hidden" in found or found.get("aria-hidden", "").lower() == "true" or HIDDEN.search(found.get("style", "")):
+        return True, False
+    marked = _marked(found, name)
+    return marked, marked
+
+
+def _inside(element: Element | None, *names: str) -> Element | None:
+    """The element itself or the nearest one around it that has one of the names."""
+    while element and element.name not in names:
+        element = element.parent
+    return element
+
+
+def _keep_articles(articles: list[Element], marked: list[Element]) -> None:
+    """If every article of the page is in an element dropped for its marks, such marks do not count there."""
+    above = []
+    for article in articles:
+        around = [article]
+        while around[-1].parent:
+            around.append(around[-1].parent)
+        if not any(e.dropped for e in around):
+            return
+        above += around
+    for element in set(above) & set(marked):
+        element.dropped = False
 
 
 def parse(html: str) -> Element:
     """The tree of a page.  Missing and stray end tags are repaired as browsers do."""
     root = node = Element("", None)
+    articles: list[Element] = []
+    marked: list[Element] = []
     at = 0
     while tag := MARKUP.search(html, at):
         if tag.start() > at:
@@ -134,14 +162,22 @@ def parse(html: str) -> Element:
                 last = open_ if open_.name in closes else last
                 open_ = open_.parent
             node = last.parent if last else node
-        child = Element(name, node, _is_aside(name, attributes, node))
+        dropped, by_marks = _is_aside(name, attributes, node)
+        child = Element(name, node, dropped)
         node.parts.append(child)
+        if by_marks:
+            marked.append(child)
+        if name in ARTICLE:
+            articles.append(child)
+        if HEADING.fullmatch(name) and (header := _inside(node, "header")) and _inside(header, "main"):
+            header.dropped = False  # it holds the article's title
         if name in RAW:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = close.end() if close else len(html)
         elif name not in VOID:
             node = child
     node.parts.append(html[at:])
+    _keep_articles(articles, marked)
     return root
 
 
@@ -266,7 +302,7 @@ def main_text(html: str | None) -> str:
     for part in _neighbours(best.parent):
         if part.dropped:
             continue
-        heading = re.fullmatch(r"h[1-6]", part.name)
+        heading = HEADING.fullmatch(part.name)
         if part is best or heading or _link_share(part) <= MOST_LINKS or id(part) in containers and _score(part) >= least:
             chosen += [text for _, text in _blocks(part)]
     return " ".join(chosen)

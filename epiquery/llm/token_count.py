@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.merging import SHIFT, merge_pairs
-from epiquery.llm.vocabulary import Known, broadcast_file, tokenizer_file
+from epiquery.llm.vocabulary import Known, broadcast_file, held, tokenizer_file
 from epiquery.sources.tables import read_table
 
 
@@ -93,18 +92,13 @@ class TokenCounter:
         return sum([known[chunk] for chunk in (text or "").encode().split()])
 
 
-@lru_cache(maxsize=2)
-def _counter(file: bytes) -> TokenCounter:
-    return TokenCounter(file)
-
-
 def count_tokens(spark: SparkSession, text: Column, path: str) -> Column:
     """The number of tokens of each text, without special tokens added; a null text has none."""
     file = broadcast_file(spark, path)
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        count = _counter(file.value).count
+        count = held(TokenCounter, file.value).count
         for texts in batches:
             yield pd.Series([count(t) for t in texts], dtype="int64")
 

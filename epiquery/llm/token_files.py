@@ -26,7 +26,6 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epiquery.llm.token_count import WordPieces, byte_symbols
-from epiquery.llm.vocabulary import Known, broadcast_file, tokenizer_file
+from epiquery.llm.vocabulary import Known, broadcast_file, held, tokenizer_file
 from epiquery.session import new_output_dir
 from epiquery.sources.tables import read_table
 
@@ -133,11 +132,6 @@ class WordEncoder:
         return np.frombuffer(b"".join([known[word] for word in (text or "").encode().split()]), dtype="u4")
 
 
-@lru_cache(maxsize=2)
-def _encoder(file: bytes) -> WordEncoder:
-    return WordEncoder(file)
-
-
 def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     """Encode (doc_id, text) rows, end each with ``END_ID``, and write them in order of doc_id to ``path``.
 
@@ -148,7 +142,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     file = broadcast_file(spark, tokenizer)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoder(file.value).encode
+        encode = held(WordEncoder, file.value).encode
         end = np.array([END_ID], dtype=np.uint32)
         part, first, docs, ids = TaskContext.get().partitionId(), 0, [], []
         size = 0

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.labelled import fold, labelled_texts
-from epiquery.llm.vocabulary import Known
+from epiquery.llm.vocabulary import Known, held
 from epiquery.sources.tables import read_table
 
 #: Labelled documents to learn from at most.
@@ -60,9 +60,6 @@ class TermSets:
         return np.array(sorted(found), dtype=np.int32)
 
 
-TERMS = TermSets()
-
-
 class FactorizationMachine:
     """Second-order factorization machine for sets of terms."""
 
@@ -141,7 +138,7 @@ class FactorizationMachine:
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCUMENTS) -> FactorizationMachine:
     """Learn from at most ``rows`` labelled documents; labels has doc_id and toxic (1 toxic, 0 not)."""
-    terms = F.udf(lambda text: TERMS(text).tobytes(), "binary", useArrow=True)
+    terms = F.udf(lambda text: held(TermSets)(text).tobytes(), "binary", useArrow=True)
     sample = labelled_texts(documents, labels, "toxic", rows).select(terms("text").alias("terms"), "label").toPandas()
     return FactorizationMachine().fit(
         [np.frombuffer(t, dtype=np.int32) for t in sample["terms"]], sample["label"].to_numpy(dtype=float)
@@ -155,7 +152,7 @@ def toxicity_score(spark: SparkSession, text: Column, model: FactorizationMachin
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(shared.value.predict([TERMS(t) for t in texts]), dtype="float64")
+            yield pd.Series(shared.value.predict(list(map(held(TermSets), texts))), dtype="float64")
 
     return scored(text)
 

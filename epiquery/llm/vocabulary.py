@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Largest tokenizer file that is broadcast; the known ones take under 20 MB.
 MAX_FILE_BYTES = 64 << 20
-#: Entries a task's table of known words may hold before it starts afresh.
-MAX_KNOWN = 400_000
+#: Entries of a task's table of known words, and the longest word it keeps.
+MAX_KNOWN, LONGEST = 200_000, 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,18 +29,40 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 class Known(dict):
-    """A memo of a function over words; starts afresh when it holds ``limit`` words.
+    """A memo of a function over words or numbers, for the ``limit`` seen last at most.
 
     Python workers serve many tasks, so frequent words are computed about once
-    per worker, while memory stays bounded however many distinct words come.
+    per worker.  Memory stays bounded whatever comes: words longer than
+    ``LONGEST`` are never kept, and when half the limit is reached, only what is
+    asked for again outlives the next half.
     """
 
     def __init__(self, compute, limit: int = MAX_KNOWN):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.older = compute, limit // 2, {}
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.compute(word)
+        value = self.older.pop(word, self)
+        if value is self:
+            value = self.compute(word)
+        if isinstance(word, int) or len(word) <= LONGEST:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
+            self[word] = value
         return value
+
+
+_HELD: dict = {}
+
+
+def held(build: Callable, *arguments):
+    """``build(*arguments)``, kept until this worker needs something else of the kind.
+
+    A worker that moves on to another job thus gives up the tables of the one before.
+    """
+    key = (build, *arguments)
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build(*arguments)
+    return _HELD[key]

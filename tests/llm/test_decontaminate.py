@@ -1,4 +1,7 @@
-from epiquery.llm.decontaminate import contaminated_documents
+import random
+
+from epiquery.llm.decontaminate import _windows, contaminated_documents, rarest_windows
+from epiquery.session import materialize
 
 # made-up benchmark questions and documents that hold them
 ITEMS = [
@@ -74,6 +77,42 @@ def test_plain_copies_are_always_found(spark):
     assert set(find(spark, rows, items)) == expected
 
 
+def test_a_sentence_shared_by_all_items_and_documents(spark):
+    # made-up items that begin with the same instruction
+    same = "Read the following question with care and choose the best of the four answers below."
+    spell = str.maketrans("0123456789", "abcdefghij")
+    own = [" ".join(c + str(i).translate(spell) for c in "pqrstuvwxyz" for i in (n, n * 7 % 1009, 0)) for n in range(1000)]
+    items = [(n, f"{same} {text}") for n, text in enumerate(own)]
+    rows = [(n, f"{FILL} {same} {FILL} {n}") for n in range(1000)] + [(2000 + n, f"{FILL} {items[n][1]}") for n in range(0, 1000, 100)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = materialize(_windows(spark.createDataFrame(items, "item_id long, text string"), "item_id").withColumnRenamed("place", "item_place"), "items")
+    met = rarest_windows(benchmark).groupBy("hash").count().agg({"count": "max"}).first()[0]
+    assert met < 10
+    found = contaminated_documents(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(2000 + n, n) for n in range(0, 1000, 100)}
+
+
+def slow_matches(documents, items):
+    """Documents with at least 0.8 of an item's plain five-word windows."""
+    cut = lambda text: {tuple(words[i : i + 5]) for words in [text.split()] for i in range(len(words) - 4)}
+    return {(d, i) for d, a in documents for i, b in items if len(cut(a) & cut(b)) >= 0.8 * len(cut(b))}
+
+
+def test_plain_matches_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(3)
+    words = [a + b for a in "bdfgklmnprst" for b in ("ov", "ul", "im", "arn", "esk")]
+    shared = [" ".join(rng.choices(words, k=12)) for _ in range(3)]
+    items = [(i, f"{rng.choice(shared)} {' '.join(rng.choices(words, k=rng.randint(2, 25)))}") for i in range(40)]
+    documents = []
+    for d in range(120):
+        text = rng.choice(items)[1].split()
+        for _ in range(rng.randint(0, 3)):
+            text[rng.randrange(len(text))] = rng.choice(words)
+        documents.append((d, f"{rng.choice(words)} {' '.join(text)} {rng.choice(shared)}"))
+    expected = slow_matches(documents, items)
+    assert 20 < len(expected) and set(find(spark, documents, items)) == expected
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, ITEMS[1][1])], "doc_id long, text string")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")

@@ -30,6 +30,21 @@ def test_an_article_in_several_parts_is_kept_whole():
         assert main_text(f"<body>{''.join(ASIDES)}{links}{parts.format(text)}</body>") == expected
 
 
+def test_ordinary_names_and_attributes_keep_the_article():
+    pages = {
+        '<div class="content has-sidebar"><p>Text, of it.</p></div>': "Text, of it.",
+        '<div class="no-sidebar"><article><p>Text.</p></article></div>': "Text.",
+        '<div class="modal"><article><p>Text.</p></article></div><div class=related>More</div>': "Text.",
+        '<article><h2 id="share-prices">Prices</h2><h2 id=share>Share</h2><section id="related-work"><p>Work.</p></section></article>': "Prices Share Work.",
+        """<p title="a > b">Hello</p><p title = 'x > "y"'>you</p><p title="open>there</p>""": "Hello you there",
+        '<main><p>Text.</p><article class="comment"><p>I say, no.</p></article><div class="site-footer">Us</div></main>': "Text.",
+        "<main><header><h1>Title</h1></header><p>Text.</p></main>": "Title Text.",
+        "<header><h1>Site</h1></header><main><header>Site</header><p>Text.</p></main>": "Text.",
+        '<div class="related-posts"><article>Other</article></div><article>Text.</article>': "Text.",
+    }
+    assert {page: main_text(page) for page in pages} == pages
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p>", "<div" * 3, "plain  text", "a < b")] == ["", "", "", "", "plain text", "a < b"]
     assert main_text("<p>" * 2000 + "x") == "x"
