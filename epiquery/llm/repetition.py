@@ -30,7 +30,7 @@ LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
 #: Repeats of at least this many words count for the limits on maximal repeats.
 LEAST_REPEAT = 3
 #: Largest share of words inside maximal repeats, and words of the longest repeat allowed.
-MOST_COVERED, LONGEST_REPEAT = 0.3, 100
+MOST_COVERED, LONGEST_REPEAT = 0.3, 40
 #: Words sorted together; a longer text is sorted on its own.
 BATCH_WORDS = 200_000
 

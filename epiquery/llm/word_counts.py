@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words a task counts before it hands its counts on.
-MAX_WORDS = 200_000
+MAX_WORDS = 100_000
 
 
 def count_words(texts: DataFrame, words_of: Callable[[bytes], list[bytes]], known: int = MAX_WORDS) -> DataFrame:

@@ -30,9 +30,18 @@ def test_measures_equal_the_slow_way_in_batches_of_any_size(monkeypatch):
         assert columns.to_numpy().tolist() == [slow(t) for t in texts]
 
 
+def test_a_pasted_passage_in_a_long_text_is_rejected(spark):
+    rng = random.Random(8)
+    words = [f"{a}{b}{c}" for a in "bdgklmn" for b in "aeiou" for c in ("r", "st", "nd", "ll")]
+    passage, parts = " ".join(rng.choices(words, k=90)), [" ".join(rng.choices(words, k=500)) for _ in range(6)]
+    rows = [(1, f" {passage} ".join(parts)), (2, " ".join(parts)), (3, f"{passage} {parts[0]}")]
+    found = {r["doc_id"]: r for r in repetition_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: (r["base_failed"], r["kept"]) for i, r in found.items()} == {1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 def test_rules(spark):
     clean = " ".join(f"w{i}" for i in range(60))
-    long = " ".join(f"w{i}" for i in range(110))
+    long = " ".join(f"w{i}" for i in range(35))
     rows = [(1, clean), (2, None), (3, "few words"), (4, f"{clean}\n{clean}\n \n"), (5, f"{long} {clean} " + " ".join(f"v{i}" for i in range(900))),
             (5, clean), (None, "#é $ <b> | a b c d e f g h"), (6, "a b c d " * 20_000)]
     df = spark.createDataFrame([(*r, True) for r in rows], "doc_id long, text string, kept boolean")
