@@ -26,27 +26,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the toxicity classifier, trained on the labelled ones, does not reject."""
+    """Keep documents that the toxicity classifier, trained on the labelled ones, does not reject; null texts are judged as empty."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(spark, F.col("text"), model) < REJECT)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, written down so that it stays the same; ids may be null or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
 
-    Rows repeated under one id are one document and stay together; rows without
-    an id stay if no document with an id is in their group.
-    """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle=4, max_bits=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one row, the first, of each near-duplicate group; null and empty texts form one group, ids do not matter."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, max_bits=4)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark, also with other numbers, names or units."""
-    found = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """Drop rows that hold an item of the benchmark, also with other numbers, names or units; null and empty texts stay."""
+    rows = _numbered(docs)
+    found = contaminated_documents(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
