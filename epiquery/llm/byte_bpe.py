@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.merging import SHIFT, merge_pairs
-from epiquery.llm.vocabulary import Known, broadcast_file, held, tokenizer_file
+from epiquery.llm.vocabulary import Known, broadcast_file, held, in_parts, tokenizer_file
 from epiquery.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
@@ -176,11 +177,12 @@ def encode_checked(spark: SparkSession, text: Column, path: str) -> Column:
     file = broadcast_file(spark, path)
 
     @F.pandas_udf("ids array<int>, decodes boolean")
-    def checked(texts: pd.Series) -> pd.DataFrame:
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = held(TreeEncoder, file.value)
-        ids = [encoder.encode(t) for t in texts]
-        same = [encoder.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
+        for texts in (part for batch in batches for part in in_parts(batch)):
+            ids = [encoder.encode(t) for t in texts]
+            same = [encoder.decode(i) == (t or "").encode() for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(same, dtype=bool)})
 
     return checked(text)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiquery.llm.labelled import fold, labelled_texts
-from epiquery.llm.vocabulary import Known, held
+from epiquery.llm.vocabulary import Known, held, in_parts
 from epiquery.sources.tables import read_table
 
 #: Labelled documents to learn from at most.
@@ -151,7 +151,7 @@ def toxicity_score(spark: SparkSession, text: Column, model: FactorizationMachin
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in (part for batch in batches for part in in_parts(batch)):
             yield pd.Series(shared.value.predict(list(map(held(TermSets), texts))), dtype="float64")
 
     return scored(text)

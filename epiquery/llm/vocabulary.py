@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 MAX_FILE_BYTES = 64 << 20
 #: Entries of a task's table of known words, and the longest word it keeps.
 MAX_KNOWN, LONGEST = 200_000, 64
+#: Characters of text whose results a task holds at a time; a longer text is handled alone.
+PART_CHARACTERS = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,3 +70,11 @@ def held(build: Callable, *arguments):
         _HELD.clear()
         _HELD[key] = build(*arguments)
     return _HELD[key]
+
+
+def in_parts(texts: pd.Series, characters: int = PART_CHARACTERS) -> Iterator[pd.Series]:
+    """The texts in their order, in parts of about so many characters, so that what is made of them stays small."""
+    part = (texts.str.len().fillna(0).cumsum() // characters).to_numpy()
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-2))
+    for start, end in zip(edges, edges[1:]):
+        yield texts.iloc[start:end]
