@@ -1,17 +1,19 @@
 """Vector validation and 8-bit scalar quantization (SQ8).
 
-Quantization ranges are per-dimension minima and maxima over the whole table,
-computed as a grouped aggregate over exploded (dimension, value) pairs: each
-input partition combines to one row per dimension before the shuffle, so only
-``dim`` rows per partition move.  The resulting ranges (2 x dim doubles) are
-the only thing brought to the Spark driver, and are applied as array literals
-inside JVM-side ``transform`` expressions.
+Quantization ranges are per-dimension minima and maxima over the whole table.
+Every task keeps one running minimum and maximum array while it reads its rows,
+so only these few arrays move.  The resulting ranges (2 x dim doubles) are the
+only thing brought to the Spark driver, and are applied as array literals inside
+JVM-side ``transform`` expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +50,20 @@ class Ranges:
 
 
 def learn_ranges(valid: DataFrame, col: str = "embedding") -> Ranges:
-    """Per-dimension min and max over all rows (a ``dim``-row result)."""
-    rows = (
-        valid.select(F.posexplode(col).alias("d", "x"))
-        .groupBy("d")
-        .agg(F.min(F.col("x").cast("double")).alias("lo"), F.max(F.col("x").cast("double")).alias("hi"))
-        .orderBy("d")
-        .collect()
-    )
+    """Per-dimension min and max over all rows, read once."""
+
+    def extremes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lo = hi = None
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["v"])
+                lo = x.min(axis=0) if lo is None else np.minimum(lo, x.min(axis=0))
+                hi = x.max(axis=0) if hi is None else np.maximum(hi, x.max(axis=0))
+        if lo is not None:
+            yield pd.DataFrame({"d": np.arange(len(lo)), "lo": lo, "hi": hi})
+
+    found = valid.select(F.col(col).alias("v")).mapInPandas(extremes, "d int, lo double, hi double")
+    rows = found.groupBy("d").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).orderBy("d").collect()
     return Ranges([r["lo"] for r in rows], [r["hi"] for r in rows])
 
 
