@@ -86,10 +86,11 @@ class FactorizationMachine:
 
     def _choose(self, sets: list[np.ndarray], labels: np.ndarray, expected: np.ndarray) -> int:
         """Give places to terms whose labels differ from the expected probabilities; returns how many terms have one."""
-        terms, sizes = np.concatenate(sets), [len(s) for s in sets]
-        n = np.bincount(terms, minlength=BUCKETS).astype(float)
-        ones = np.bincount(terms, np.repeat(labels == 1, sizes), BUCKETS)
-        likely = np.bincount(terms, np.repeat(np.clip(expected, 0.01, 0.99), sizes), BUCKETS)
+        n, ones, likely = np.zeros((3, BUCKETS))
+        for terms, label, chance in zip(sets, labels, np.clip(expected, 0.01, 0.99)):  # a set has each term once
+            n[terms] += 1
+            ones[terms] += label == 1
+            likely[terms] += chance
         ratio = np.zeros(BUCKETS)
         for count, share in ((ones, likely), (n - ones, n - likely)):
             some = count > 0
@@ -106,7 +107,8 @@ class FactorizationMachine:
             return self
         start = self.bias
         self._learn(sets, labels, self._choose(sets, labels, np.full(len(sets), mean)), rounds, seed)
-        n = self._choose(sets, labels, self.predict(sets))
+        expected = [self.predict(sets[start : start + 64]) for start in range(0, len(sets), 64)]
+        n = self._choose(sets, labels, np.concatenate(expected))
         self.bias = start
         self._learn(sets, labels, n, rounds, seed)
         return self
