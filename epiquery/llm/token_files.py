@@ -111,8 +111,8 @@ class WordEncoder:
         self.special = [t["content"] for t in config["added_tokens"]]
         self.pieces = WordPieces(config)
         self.symbols = dict(enumerate(byte_symbols()))
-        self.known_pieces = Known(self._encode_piece)
-        self.known = Known(self._encode_word)
+        self.known_pieces = Known(self._encode_piece, limit=400_000)
+        self.known = Known(self._encode_word, limit=400_000)
 
     def _encode_piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
