@@ -5,6 +5,9 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def month_period(start_month: int, start_year: int, end_month: int, end_year: int) -> tuple[dt.date, dt.date]:
     """First day of the start month and last day of the end month (29 February counts).
@@ -18,3 +21,8 @@ def month_period(start_month: int, start_year: int, end_month: int, end_year: in
     last = calendar.monthrange(int(end_year), int(end_month))[1]
     end = dt.date(int(end_year), int(end_month), last)
     return start, end
+
+
+def date_label(day: str) -> Column:
+    """A short label for charts: year, month and day without leading zeros."""
+    return F.format_string("%d-%d-%d", F.year(day), F.month(day), F.dayofmonth(day))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,16 @@ def has_text(title: str = "title", abstract: str = "abstract") -> Column:
     return F.col(title).isNotNull() | F.col(abstract).isNotNull()
 
 
+def comparable(text: Column | str) -> Column:
+    """Text as compared: composed form, lower case, runs of white space made one space, outer ones removed; null stays null."""
+
+    @F.pandas_udf("string")
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", t).lower(), na_action="ignore")
+
+    return F.trim(F.regexp_replace(folded(text), r"(?U)\s+", " "))
+
+
 def or_placeholder(column: str, placeholder: str) -> Column:
     """The value, or the placeholder when it is null or ''.  Blank text is kept."""
     return F.coalesce(F.nullif(F.col(column), F.lit("")), F.lit(placeholder))

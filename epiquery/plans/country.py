@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiquery.functions.dates import month_period
+from epiquery.functions.dates import date_label, month_period
 from epiquery.operators.joins import broadcast_if_small
 from epiquery.operators.series import forward_fill, previous_values, stride_positions
 from epiquery.operators.versions import latest_versions, version_conflicts
@@ -143,11 +143,10 @@ def deaths_at_period_end(current: DataFrame, end_month: int = 2, end_year: int =
 def rate_series(stats: DataFrame, points: int = 10) -> DataFrame:
     """About ``points`` evenly spaced rows per country of :func:`country_stats`, with short date labels."""
     sampled = stride_positions(stats, ["country"], "ID", points)
-    label = F.format_string("%d-%d-%d", F.year("date"), F.month("date"), F.dayofmonth("date"))
     return sampled.select(
         "country",
         "ID",
-        label.alias("date_label"),
+        date_label("date").alias("date_label"),
         "daily_confirmed",
         "daily_deaths",
         "daily_recovered",

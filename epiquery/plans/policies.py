@@ -14,10 +14,15 @@ from epiquery.functions.dates import month_period
 from epiquery.operators.joins import broadcast_if_small
 from epiquery.operators.series import previous_values
 from epiquery.plans.country import DEFAULT_PERIOD, DELTA_COUNTERS, KEY, current_rows, in_period
+from epiquery.plans.incidence import daily_incidence
 from epiquery.sources.schemas import COUNTRY, POLICIES
 from epiquery.sources.tables import read_table
 
 
+# Weeks followed around a policy change; week 0 begins on its first day.
+WEEKS = range(-2, 6)
+
+
 def _levels(days: DataFrame, kept: list[str]) -> DataFrame:
     """One row per day and policy with a code: the kept columns, policy and level."""
     long = days.unpivot(kept, POLICIES, "policy", "code").where("code is not null")
@@ -81,6 +86,44 @@ def cases_by_policy_level(current: DataFrame, policy_levels: DataFrame) -> DataF
     )
 
 
+def policy_change_effects(current: DataFrame, policy_levels: DataFrame) -> DataFrame:
+    """Mean daily new cases per million people in the weeks around each change of a policy's level.
+
+    Cases are those of :func:`epiquery.plans.incidence.daily_incidence`.  A change
+    counts if they are known on every day of ``WEEKS`` and the population on its
+    first.  The figures show coincidence, not cause.
+    """
+    series = Window.partitionBy("country", "policy").orderBy("start_date")
+    changes = policy_periods(current, policy_levels).select(
+        "country", "policy", F.col("start_date").alias("date"),
+        F.lag("level").over(series).alias("from_level"), F.col("level").alias("to_level"),
+    ).where("from_level is not null")
+
+    days = Window.partitionBy("country").orderBy("date")  # one row for every calendar day
+    known = F.count("new_confirmed").over(days.rowsBetween(7 * WEEKS[0], 7 * WEEKS[-1] + 6))
+    weeks = F.array(*[
+        F.struct(F.lit(w).alias("week"), F.sum("new_confirmed").over(days.rowsBetween(7 * w, 7 * w + 6)).alias("cases"))
+        for w in WEEKS
+    ])
+    around = daily_incidence(current).select("country", "date", known.alias("known"), weeks.alias("weeks"))
+    people = current.where("population > 0").select(F.col(COUNTRY).alias("country"), "date", "population")
+    found = (
+        changes.join(around.where(F.col("known") == 7 * len(WEEKS)), ["country", "date"])
+        .join(people, ["country", "date"])
+        .select("policy", "from_level", "to_level", "population", F.inline("weeks"))
+        .groupBy("policy", "from_level", "to_level", "week")
+        .agg(F.count("*").alias("changes"), F.avg(F.col("cases") / 7 * 1e6 / F.col("population")).alias("daily_cases_per_million"))
+    )
+    for side in ("from", "to"):
+        names = policy_levels.select(
+            "policy", F.col("level").alias(f"{side}_level"), F.col("description").alias(f"{side}_description")
+        )
+        found = found.join(broadcast_if_small(names), ["policy", f"{side}_level"], "left")
+    return found.select(
+        "policy", "from_level", "to_level", "week", "from_description", "to_description", "changes", "daily_cases_per_million"
+    )
+
+
 def country_report(
     days: DataFrame,
     policy_levels: DataFrame,
@@ -135,3 +178,9 @@ def cases_by_policy_level_job(spark: SparkSession, tables: str) -> DataFrame:
     days = read_table(spark, tables, "country_days")
     current = current_rows(days, ["population", "confirmed", *POLICIES])
     return cases_by_policy_level(current, read_table(spark, tables, "policy_levels"))
+
+
+def policy_change_effects_job(spark: SparkSession, tables: str) -> DataFrame:
+    days = read_table(spark, tables, "country_days")
+    current = current_rows(days, [COUNTRY, "population", "confirmed", "deaths", *POLICIES])
+    return policy_change_effects(current, read_table(spark, tables, "policy_levels"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epiquery.functions.encoders import HASHING, SENTENCE_MODEL, TextEncoder, WordPieceEncoder
 from epiquery.functions.hashing import hash_embed
-from epiquery.functions.text import display_fields
+from epiquery.functions.text import comparable, display_fields, has_text, title_and_abstract
 from epiquery.operators.topk import topk_inner_product
 from epiquery.plans.articles import with_article_ids
 from epiquery.session import materialize, prepare, spread
@@ -156,6 +156,36 @@ def search_result_display(search_requests: DataFrame, papers: DataFrame) -> Data
     return found.select("request_id", "rank", "score", *display_fields())
 
 
+def search_gaps(search_requests: DataFrame, papers: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Each question users ask, how often and when, and how well the best article answers it.
+
+    Requests ask the same question if their texts differ only in case, white
+    space or the way accents are written.  ``best_score`` is the largest inner
+    product with an article's vector, 0 for a question without words that the
+    encoder knows, null if there are no articles.
+    """
+    valid = valid_requests(search_requests).select("request_id", comparable("query").alias("question"))
+    times = search_requests.select("request_id", "requested_at").dropDuplicates(["request_id"])
+    questions = valid.join(times, "request_id").groupBy("question").agg(
+        F.count("*").alias("requests"),
+        F.min("requested_at").alias("first_requested"),
+        F.max("requested_at").alias("last_requested"),
+    )
+    questions = materialize(
+        spread(questions, after_shuffle=True).withColumns(
+            {"qid": F.monotonically_increasing_id(), "embedding": encoder.column("question")}
+        ),
+        "questions",
+    )
+    texts = papers.where(has_text()).select(title_and_abstract().alias("text")).distinct()
+    articles = materialize(
+        spread(texts, after_shuffle=True).select(F.monotonically_increasing_id().alias("id"), encoder.column("text").alias("embedding")),
+        "article-texts",
+    )
+    best = topk_inner_product(questions, articles, 1, "qid", "id").select("qid", F.col("score").alias("best_score"))
+    return questions.join(best, "qid", "left").select("question", "requests", "first_requested", "last_requested", "best_score")
+
+
 def search_one_query(papers: DataFrame, q: str, k: int = DEFAULT_K) -> DataFrame:
     """One query text (for example from the command line): its top-k articles."""
     if q is None or not q.strip():
@@ -212,3 +242,8 @@ def embed_queries_job(spark: SparkSession, tables: str) -> DataFrame:
 def semantic_search_exact_job(spark: SparkSession, tables: str) -> DataFrame:
     requests, papers = read_table(spark, tables, "search_requests"), read_table(spark, tables, "papers")
     return semantic_search_exact(requests, papers, sentence_encoder(spark, tables))
+
+
+def search_gaps_job(spark: SparkSession, tables: str) -> DataFrame:
+    requests, papers = read_table(spark, tables, "search_requests"), read_table(spark, tables, "papers")
+    return search_gaps(requests, papers, sentence_encoder(spark, tables))
