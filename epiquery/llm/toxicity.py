@@ -86,16 +86,20 @@ class FactorizationMachine:
 
     def _choose(self, sets: list[np.ndarray], labels: np.ndarray, expected: np.ndarray) -> int:
         """Give places to terms whose labels differ from the expected probabilities; returns how many terms have one."""
-        n, ones, likely = np.zeros((3, BUCKETS))
+        n, ones, likely = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS)
         for terms, label, chance in zip(sets, labels, np.clip(expected, 0.01, 0.99)):  # a set has each term once
             n[terms] += 1
             ones[terms] += label == 1
             likely[terms] += chance
-        ratio = np.zeros(BUCKETS)
+        seen = np.flatnonzero(n)
+        n, ones, likely = n[seen], ones[seen], likely[seen]
+        ratio = np.zeros(len(seen))
         for count, share in ((ones, likely), (n - ones, n - likely)):
             some = count > 0
             ratio[some] += 2 * count[some] * np.log(count[some] / share[some])
-        chosen = np.flatnonzero((ratio > TELLING) | (n > COMMON * len(sets)) | (self.place >= 0))
+        taking_part = self.place >= 0
+        taking_part[seen[(ratio > TELLING) | (n > COMMON * len(sets))]] = True
+        chosen = np.flatnonzero(taking_part)
         self.place[chosen] = np.arange(len(chosen))
         return len(chosen)
 
