@@ -48,6 +48,12 @@ class Ranges:
     lo: list[float]
     hi: list[float]
 
+    def widened(self, other: Ranges) -> Ranges:
+        """Ranges that hold both; ``other`` may come from no vectors and be empty."""
+        if not other.lo:
+            return self
+        return Ranges(list(map(min, self.lo, other.lo)), list(map(max, self.hi, other.hi)))
+
 
 def learn_ranges(valid: DataFrame, col: str = "embedding") -> Ranges:
     """Per-dimension min and max over all rows, read once."""

@@ -26,6 +26,18 @@ def test_articles_csv_quoting(spark, tmp_path):
     assert rows["id3"]["title"] is None
 
 
+def test_articles_from_a_folder_of_files(spark, tmp_path):
+    """A large collection comes as many files, which are read side by side; each has its own header."""
+    for part in range(20):  # made-up articles with a line break each
+        rows = "".join(f'id{part}-{i},"line\nbreak {i}",u\n' for i in range(part))
+        (tmp_path / f"part-{part:02}.csv").write_text("paper_uid,title,url\n" + rows, encoding="utf-8")
+    found = read_articles_csv(spark, str(tmp_path), {"paper_uid": "paper_uid", "title": "title", "url": "url"})
+    rows = found.collect()
+    assert len(rows) == len({r["paper_uid"] for r in rows}) == sum(range(20))
+    assert all(r["title"].startswith("line\nbreak ") and r["url"] == "u" for r in rows)
+    assert found.rdd.getNumPartitions() > 1
+
+
 def test_country_csv_casts(spark, tmp_path):
     names = [f.name for f in COUNTRY_DAYS.fields]
     values = {n: "" for n in names}
