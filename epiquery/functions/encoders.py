@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from epiquery.functions.hashing import DIM, ENCODER_NAME, hash_embed
+from epiquery.functions.hashing import DIM, ENCODER_NAME, hash_embed, hash_embed_udf
 
 SENTENCE_MODEL = "qa-mini-384"
 # A vocabulary is sent to every executor; published ones have 30,000 to 250,000 pieces.
@@ -44,6 +44,10 @@ class TextEncoder(Protocol):
 
     def column(self, text: Column | str) -> Column: ...
 
+    def function(self) -> Callable[..., Column]:
+        """The encoder as a Pandas UDF, which can be registered for SQL."""
+        ...
+
 
 class HashingEncoder:
     """The feature-hashing encoder (384 dimensions, unit length)."""
@@ -54,6 +58,9 @@ class HashingEncoder:
     def column(self, text: Column | str) -> Column:
         return hash_embed(text)
 
+    def function(self) -> Callable[..., Column]:
+        return hash_embed_udf
+
 
 HASHING = HashingEncoder()
 
@@ -117,6 +124,9 @@ class WordPieceEncoder:
         self._model = pieces.sparkSession.sparkContext.broadcast((rows, weights))
 
     def column(self, text: Column | str) -> Column:
+        return self.function()(F.col(text) if isinstance(text, str) else text)
+
+    def function(self) -> Callable[..., Column]:
         model, longest = self._model, self._longest
 
         @pandas_udf(T.ArrayType(T.FloatType()))
@@ -128,4 +138,4 @@ class WordPieceEncoder:
                     [None if t is None else mean_vector(t, rows, weights, longest, cache) for t in texts], dtype=object
                 )
 
-        return embed(F.col(text) if isinstance(text, str) else text)
+        return embed

@@ -68,7 +68,7 @@ def encode_text(text: str | None, dim: int = DIM, cache: dict | None = None) ->
 
 
 @pandas_udf(T.ArrayType(T.FloatType()))
-def _hash_embed_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def hash_embed_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     cache: dict = {}
     for texts in batches:
         yield pd.Series([encode_text(t, DIM, cache) for t in texts], dtype=object)
@@ -77,4 +77,4 @@ def _hash_embed_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def hash_embed(text: Column | str) -> Column:
     """Column expression: the hashed embedding of a text column."""
     col = F.col(text) if isinstance(text, str) else text
-    return _hash_embed_udf(col)
+    return hash_embed_udf(col)
