@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiquery.operators import ivf
+from epiquery.operators.topk import topk_inner_product
 from epiquery.operators.vectors import learn_ranges
 from epiquery.plans.vectors import exact_neighbours, ivf_partition
 
@@ -79,6 +80,17 @@ def test_search_in_empty_unprobed_and_split_lists(spark):
     assert found == expected
 
 
+def test_only_candidates_are_shuffled_by_a_search(spark):
+    x = frame(spark, clustered(90))
+    found = topk_inner_product(x, x, 3, "vec_id", "vec_id", exclude_self=True, block_rows=16, query_name="q", item_name="i")
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroups" not in plan
+    best = {}
+    for r in found.orderBy("q", "rank").collect():
+        best.setdefault(r["q"], []).append(r["i"])
+    assert best == slow_topk(clustered(90), 3)
+
+
 def test_exact_search_by_lists_equals_brute_force_and_leaves_lists_out(spark, monkeypatch):
     x = clustered()
     probed = []
