@@ -140,3 +140,15 @@ def test_requests_of_a_dominant_text_are_shared_out(spark, monkeypatch):
     got = {(r["request_id"], r["rank"]) for r in Q.lexical_search(requests, papers).collect()}
     assert got == {(i, rank) for i, _, k, _ in log for rank in range(1, min(k, 300) + 1)}
     assert Q.lexical_search(requests, papers).count() == len(got)
+
+
+def test_article_texts_are_joined_after_requests_are_answered(spark):
+    requests = spark.createDataFrame([(1, "masks", 2)], "request_id long, query string, k int")
+    texts = spark.createDataFrame([("masks", 0, 1)], "query string, tid long, shares long")
+    hits = spark.createDataFrame([(0, 1, 0.5, 7), (0, 2, 0.4, 7), (0, 3, 0.3, 7)], "tid long, rank int, score double, id long")
+    fields = "id long, paper_uid string, title string, abstract string, authors string, url string"
+    articles = spark.createDataFrame([(7, "p", "t", "a", None, None)], fields)
+    answers = Q.answer_requests(requests, texts, hits, articles)
+    last = next(line for line in answers._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+    assert "tid" not in last and "id#" in last
+    assert sorted((r["rank"], r["abstract"]) for r in answers.collect()) == [(1, "a"), (2, "a")]
