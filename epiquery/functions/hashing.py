@@ -27,6 +27,8 @@ from pyspark.sql.functions import pandas_udf
 
 DIM = 384
 ENCODER_NAME = "hashing-md5-384"
+# Tokens whose places a Python worker remembers; the others are hashed again in each text.
+CACHED_TOKENS = 50_000
 
 _TOKEN = regex.compile(r"[\p{L}\p{N}]+")
 
@@ -56,7 +58,7 @@ def encode_text(text: str | None, dim: int = DIM, cache: dict | None = None) ->
             slot = cache.get(tok)
             if slot is None:
                 slot = token_slot(tok, dim)
-                if len(cache) < 500_000:
+                if len(cache) < CACHED_TOKENS:
                     cache[tok] = slot
             pos[j] = slot[0]
             weight[j] = slot[1] * n

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from epiquery.functions.encoders import HASHING, WordPieceEncoder, pieces_of, words_of
+from epiquery.functions.hashing import encode_text
 from epiquery.plans import index as I
 from epiquery.plans import search as Q
 
@@ -45,3 +46,10 @@ def test_indexed_search_with_the_sentence_encoder(spark, sf0001, tmp_path):
     assert max(abs(found[k] - exact[k]) for k in exact) < 0.05
     with pytest.raises(ValueError):
         I.ivf_lexical_search(requests, root, encoder=HASHING)
+
+
+def test_a_worker_remembers_a_bounded_number_of_tokens():
+    seen: dict = {}
+    text = " ".join(f"word{i}" for i in range(60_000))
+    assert np.array_equal(encode_text(text, cache=seen), encode_text(text, cache=seen))
+    assert len(seen) == 50_000
