@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiquery.operators import ivf
-from epiquery.operators.topk import topk_inner_product
+from epiquery.operators.topk import _pack_items, blocked_topk, topk_inner_product
 from epiquery.operators.vectors import learn_ranges
 from epiquery.plans.vectors import exact_neighbours, ivf_partition
 
@@ -117,3 +117,15 @@ def test_no_item_beats_the_bound():
     bound = ivf.best_possible(q, centroids, reach)
     assert all((bound[:, c] >= (q @ x[lists == c].T).max(axis=1)).all() for c in used)
     assert (bound[:, sorted(set(range(9)) - set(used))] == -np.inf).all()
+
+
+def test_many_queries_read_all_items_in_one_task(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(64)]
+    items = spark.createDataFrame(rows, "_i long, _iv array<double>")
+    queries = spark.createDataFrame([(i, v, 2) for i, v in rows], "_q long, _qv array<double>, _k int")
+    assert _pack_items(items, 2, tasks=1).rdd.getNumPartitions() == 1
+    assert _pack_items(items, 2, tasks=4).rdd.getNumPartitions() <= 4
+    found = blocked_topk(queries, items, block_rows=2)
+    assert {(r["_q"], r["rank"], r["_i"]) for r in found.collect()} == (
+        {(0, 1, 0), (0, 2, 1)} | {(q, rank, 64 - rank) for q in range(1, 64) for rank in (1, 2)}
+    )
