@@ -61,14 +61,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     publish(changed, os.path.join(root, "areas"))
 
 
-def run_country_stream(spark: SparkSession, source: str, schema: T.StructType, root: str) -> None:
-    """Process every file that has arrived in ``source`` (oldest first, one per batch), then stop."""
+def run_country_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, files: int = 1) -> None:
+    """Process every file that has arrived in ``source`` (oldest first, ``files`` per batch), then stop.
+
+    A batch rewrites all areas that it has rows of, so a release in many files is best taken as one batch.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
             merge_batch(spark, batch, root)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(source)
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(root, "_stream"))
