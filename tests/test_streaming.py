@@ -126,3 +126,20 @@ def test_a_merge_stopped_at_any_step_changes_nothing(spark, odd, tmp_path, monke
         merge_batch(spark, batch, root)
     assert _sorted(streamed_current_rows(spark, root, days.columns)) == _sorted(C.current_rows(days))
     assert _sorted(streamed_daily_deltas(spark, root)) == _sorted(C.daily_deltas(C.current_rows(days)))
+
+
+def test_a_log_in_many_files_is_answered_in_one_batch(spark, tmp_path):
+    # Requests and articles made up for this test.
+    requests = spark.createDataFrame(
+        [(i, f"masks in town {i}", 2, None) for i in range(8)], "request_id long, query string, no_of_results int, model_name string"
+    )
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    requests.repartition(4).write.parquet(src)
+    papers = spark.createDataFrame(
+        [(f"p{i}", f"Masks {i}", "in town", None, None) for i in range(3)],
+        "paper_uid string, title string, abstract string, authors string, url string",
+    )
+    run_search_stream(spark, src, requests.schema, papers, root, files=4)
+    assert len([name for name in os.listdir(os.path.join(root, "answers")) if name.startswith("batch_id=")]) == 1
+    got = streamed_answers(spark, root).select("request_id", "rank")
+    assert sorted(map(tuple, got.collect())) == [(i, rank) for i in range(8) for rank in (1, 2)]
