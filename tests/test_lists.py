@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiquery.operators import ivf
-from epiquery.operators.topk import _pack_items, blocked_topk, topk_inner_product
+from epiquery.operators.topk import _pack_items, best_first, blocked_topk, topk_inner_product
 from epiquery.operators.vectors import learn_ranges
 from epiquery.plans.vectors import exact_neighbours, ivf_partition
 
@@ -129,3 +129,20 @@ def test_many_queries_read_all_items_in_one_task(spark):
     assert {(r["_q"], r["rank"], r["_i"]) for r in found.collect()} == (
         {(0, 1, 0), (0, 2, 1)} | {(q, rank, 64 - rank) for q in range(1, 64) for rank in (1, 2)}
     )
+
+
+def test_lists_left_to_search_are_not_stored(spark, monkeypatch):
+    stored = []
+    keep = ivf.materialize
+    monkeypatch.setattr(ivf, "materialize", lambda df, name: stored.append(df.columns) or keep(df, name))
+    x = clustered(200)
+    assert exact_neighbours(frame(spark, x), 5, whole=100).count() == 1000
+    assert stored and not any("probes" in columns for columns in stored)
+
+
+def test_order_of_results_and_lists_with_ties():
+    rng = np.random.default_rng(3)
+    q, i, s = rng.integers(0, 40, 900), rng.permutation(900), rng.integers(0, 30, 900) / 7
+    assert (best_first(q, i, s) == np.lexsort((i, -s, q))).all()
+    scores = rng.integers(0, 9, (50, 30)).astype(float)
+    assert all((a == np.argsort(-row, kind="stable")[:7]).all() for a, row in zip(ivf.best_lists(scores, 7), scores))
