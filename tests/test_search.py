@@ -152,3 +152,13 @@ def test_article_texts_are_joined_after_requests_are_answered(spark):
     last = next(line for line in answers._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
     assert "tid" not in last and "id#" in last
     assert sorted((r["rank"], r["abstract"]) for r in answers.collect()) == [(1, "a"), (2, "a")]
+
+
+def test_vectors_of_query_texts_are_not_stored(spark, monkeypatch):
+    stored = []
+    keep = Q.materialize
+    monkeypatch.setattr(Q, "materialize", lambda df, name: stored.append(df.columns) or keep(df, name))
+    papers = spark.createDataFrame([("1", "masks", None, None, None)], "paper_uid string, title string, abstract string, authors string, url string")
+    requests = spark.createDataFrame([(1, "masks", 3, None)], "request_id long, query string, no_of_results int, model_name string")
+    assert [r["score"] for r in Q.lexical_search(requests, papers).collect()] == pytest.approx([1.0])
+    assert stored and not any("embedding" in columns for columns in stored)
